@@ -58,5 +58,11 @@ ALERT_MESSAGE = "\U0001F6A8 WARNING: User {} just logged a dangerously high hear
 # Text the legacy staging job wrote for missing values.
 LEGACY_NULL_TOKENS = ("nan", "None", "")
 
+# Columns of a staged workout file: the item's attributes, then the fields the
+# legacy staging job appended.
+STAGED_WORKOUT_COLUMNS = ("user_id", "timestamp", "username", "activity", "duration", "calories",
+                          "heart_rate", "ai_summary", "EventType", "created_at", "EventId",
+                          "verified")
+
 # Catalog name of the warehouse table.
 WAREHOUSE_TABLE = "workouts_warehouse"

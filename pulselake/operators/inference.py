@@ -14,9 +14,11 @@ service is reachable.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -62,6 +64,9 @@ def generate_advice(requests: DataFrame,
                     client_factory: Callable[[], object] = RuleBasedAdvisor,
                     retries: int = 1) -> DataFrame:
     """One reply (or error) per request row of (change_id, body)."""
+    # Ship this module's own code with the tasks, so the default advisor runs
+    # on executors where the package is not installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()

@@ -71,12 +71,11 @@ def clean_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_snapshot(inputs.legacy_snapshot(spark, base_dir))
 
 
-def staged_workout_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+def staged_workout_columns(spark: SparkSession, base_dir: str,
+                           names: tuple[str, ...] = config.STAGED_WORKOUT_COLUMNS) -> DataFrame:
     """Workout rows of the staging area with each attribute as a text column.
-    The attribute names are schema, so their (small) distinct set is read
-    first; the rows themselves never leave the executors."""
+    The column set is fixed, so the plan never depends on the data."""
     rows = read_staging(inputs.staged_files(spark, base_dir), table="workout_log")
-    names = sorted(r[0] for r in rows.select(F.explode(F.map_keys("attrs"))).distinct().collect())
     return rows.select(*[F.col("attrs")[n].alias(n) for n in names])
 
 
