@@ -39,12 +39,19 @@ def route_changes(records: DataFrame) -> DataFrame:
     return records.withColumn("branch", branch)
 
 
+def record_key() -> Column:
+    """Identity of a record across deliveries: its event id, or for records
+    without one, their delivery and position (so a repeated delivery of the
+    same batch still counts once)."""
+    return F.coalesce(F.col("event_id"),
+                      F.concat_ws("#", F.lit("~"), F.col("batch_id"), F.col("position")))
+
+
 def first_delivered(records: DataFrame) -> DataFrame:
     """One record per event id: the one delivered first (delivered_at, then
     batch_id, then position). Records without an event id are all kept."""
     cols = records.columns
-    key = F.coalesce(F.col("event_id"),
-                     F.concat_ws("#", F.lit("~"), F.col("batch_id"), F.col("position")))
+    key = record_key()
     order = F.struct("delivered_at", "batch_id", "position")
     return (records.groupBy(key.alias("__key"))
             .agg(F.min_by(F.struct(*cols), order).alias("__r"))
@@ -86,15 +93,19 @@ def reject_reasons() -> Column:
     ))
 
 
-def prepared_records(batches: DataFrame) -> DataFrame:
-    """Records of the feed, each event id once, with table, branch and reasons."""
-    records = explode_records(batches, drop_repeated_batches=False)
-    records = first_delivered(records)
+def classify_records(records: DataFrame) -> DataFrame:
+    """Adds table, branch and the reasons a handled record is refused."""
     records = route_changes(source_table(records))
     return records.withColumn(
         "reasons", F.when(F.col("branch") != SKIP, reject_reasons()).otherwise(F.array()))
 
 
+def prepared_records(batches: DataFrame) -> DataFrame:
+    """Records of the feed, each event id once, with table, branch and reasons."""
+    records = explode_records(batches, drop_repeated_batches=False)
+    return classify_records(first_delivered(records))
+
+
 def change_rejects(prepared: DataFrame) -> DataFrame:
     """Handled records that cannot be flattened, with every reason."""
     return (prepared.filter((F.col("branch") != SKIP) & (F.size("reasons") > 0))

@@ -113,6 +113,20 @@ def attach_advice(classified: DataFrame, parsed_replies: DataFrame,
         .alias("source"))
 
 
+def attach_generated_advice(classified: DataFrame, generated: DataFrame,
+                            normal_fallback: str = config.NORMAL_FALLBACK,
+                            high_fallback: str = config.HIGH_FALLBACK) -> DataFrame:
+    """Advice per reading from replies of the batch-inference job (change_id,
+    response, error): the reply's first content text, or the fallback of the
+    reading's risk class when the call failed or the reply is unusable."""
+    parsed = F.from_json("response", _REPLY)
+    text = strip_unicode(F.try_element_at(parsed["content"], F.lit(1))["text"])
+    replies = generated.select("change_id", F.nullif(text, F.lit("")).alias("advice"))
+    df = classified.select("change_id", "is_high").join(replies, "change_id", "left")
+    fallback = F.when(F.col("is_high"), F.lit(high_fallback)).otherwise(F.lit(normal_fallback))
+    return df.select("change_id", "is_high", F.coalesce("advice", fallback).alias("ai_summary"))
+
+
 def heart_rate_alerts(classified: DataFrame, subject: str = config.ALERT_SUBJECT,
                       template: str = config.ALERT_MESSAGE) -> DataFrame:
     """One alert per high reading, naming the user id (or 'Unknown')."""

@@ -26,6 +26,13 @@ from pulselake.functions.text import epoch_text_to_time, null_tokens
 
 STAGED_FILES_TABLE = "staged_files"
 
+# One row per legacy staged file: where it lay, its full text, when written.
+STAGED_FILES_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("written_at", T.TimestampType()),
+])
+
 _RECORDS = T.ArrayType(T.ArrayType(T.StringType()))
 
 

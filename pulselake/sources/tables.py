@@ -24,9 +24,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one table. The table may be a single file beside
-    other tables, so the folder is watched with a file-name filter."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the files of one table. A table stored as a folder of part files
+    is watched as that folder; a table stored as a single file beside other
+    tables is picked out of the base folder with a file-name filter."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir.rstrip("/"))
+    path = table_path(base_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
