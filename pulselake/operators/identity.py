@@ -18,12 +18,13 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from pulselake.session import checkpoint_root
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def normalise_name(names: pd.Series) -> pd.Series:
     """Trim white space and apply Unicode case folding."""
     return names.map(lambda s: None if s is None else s.strip().casefold())
