@@ -9,6 +9,106 @@ from pulselake.operators import changes, state
 from pulselake.plans import inputs
 from pulselake.sources.change_feed import load_batches, read_change_feed
 
+# Reference SQL (DuckDB, raw tables as views under their names) stating what
+# some of these jobs return; tests compare the jobs with it.
+
+# Records per distinct delivery, split into handled and skipped event names.
+BATCH_RECORD_COUNTS_SQL = """
+WITH deliveries AS (SELECT DISTINCT ON (batch_id) batch_id, records FROM change_batches),
+counted AS (
+    SELECT batch_id, len(records) AS records,
+           len(list_filter(records, lambda r: r.eventName IN ('INSERT', 'MODIFY', 'REMOVE'))) AS handled
+    FROM deliveries)
+SELECT batch_id, CAST(records AS BIGINT) AS records, CAST(handled AS BIGINT) AS handled,
+       CAST(records - handled AS BIGINT) AS skipped
+FROM counted
+"""
+
+# Event ids found in two or more distinct deliveries.
+REDELIVERED_CHANGES_SQL = """
+WITH deliveries AS (SELECT DISTINCT ON (batch_id) batch_id, delivered_at, records FROM change_batches),
+ids AS (SELECT batch_id, delivered_at, unnest(records).eventID AS event_id FROM deliveries)
+SELECT event_id, CAST(count(DISTINCT batch_id) AS BIGINT) AS deliveries,
+       timezone('UTC', min(delivered_at)) AS first_delivered_at,
+       timezone('UTC', max(delivered_at)) AS last_delivered_at
+FROM ids
+WHERE event_id IS NOT NULL
+GROUP BY event_id
+HAVING count(DISTINCT batch_id) >= 2
+"""
+
+# Live workouts: valid records (first delivery of each event id) become
+# change rows, each workout key keeps its last row in sequence order, and
+# keys whose last row is a REMOVE drop out.
+CURRENT_WORKOUTS_SQL = r"""
+WITH delivered AS (
+    SELECT batch_id, delivered_at, generate_subscripts(records, 1) - 1 AS position,
+           unnest(records) AS rec
+    FROM change_batches),
+firsts AS (
+    SELECT * FROM delivered
+    QUALIFY row_number() OVER (
+        PARTITION BY coalesce(rec.eventID, '~#' || batch_id || '#' || position)
+        ORDER BY delivered_at, batch_id, position) = 1),
+valid AS (
+    SELECT rec.eventID AS change_id, rec.eventName AS event_name,
+           split_part(rec.eventSourceARN, '/', 2) AS table_name,
+           TRY_CAST(rec.dynamodb.SequenceNumber AS DECIMAL(38, 0)) AS seq_num,
+           rec.dynamodb.NewImage AS new_image, rec.dynamodb.OldImage AS old_image
+    FROM firsts
+    WHERE rec.eventName IN ('INSERT', 'MODIFY', 'REMOVE')
+      AND contains(rec.eventSourceARN, '/')
+      AND NOT (rec.eventName IN ('INSERT', 'MODIFY') AND rec.dynamodb.NewImage IS NULL)
+      AND NOT (rec.eventName IN ('MODIFY', 'REMOVE') AND rec.dynamodb.OldImage IS NULL)
+      AND NOT (rec.eventName = 'INSERT'
+               AND coalesce(map_contains(rec.dynamodb.NewImage, 'heart_rate'), false)
+               AND NOT coalesce(
+                   map_keys(rec.dynamodb.NewImage['heart_rate'])[-1] = 'N'
+                   AND regexp_full_match(map_values(rec.dynamodb.NewImage['heart_rate'])[-1], '-?[0-9]+')
+                   AND TRY_CAST(map_values(rec.dynamodb.NewImage['heart_rate'])[-1] AS INTEGER) IS NOT NULL,
+                   false))),
+change_rows AS (
+    SELECT change_id, table_name, seq_num, 1 AS event_rank, 'INSERT' AS event_type, new_image AS image
+    FROM valid WHERE event_name IN ('INSERT', 'MODIFY')
+    UNION ALL
+    SELECT change_id, table_name, seq_num, 0 AS event_rank, 'REMOVE' AS event_type, old_image AS image
+    FROM valid WHERE event_name IN ('MODIFY', 'REMOVE')),
+unwrapped AS (
+    SELECT change_id, table_name, seq_num, event_rank, event_type,
+           map_from_entries(list_transform(map_entries(image), lambda e: struct_pack(
+               k := e.key,
+               v := CASE WHEN map_keys(e.value)[-1] = 'NULL' THEN NULL
+                         ELSE map_values(e.value)[-1] END))) AS attrs
+    FROM change_rows),
+keyed AS (
+    SELECT *, attrs['user_id'] AS user_id, attrs['timestamp'] AS item_timestamp
+    FROM unwrapped
+    WHERE table_name = 'workout_log'
+      AND attrs['user_id'] IS NOT NULL AND attrs['timestamp'] IS NOT NULL),
+last_rows AS (
+    SELECT * FROM keyed
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, item_timestamp
+        ORDER BY seq_num DESC NULLS LAST, event_rank DESC, change_id DESC NULLS LAST) = 1)
+SELECT user_id,
+       CASE WHEN regexp_full_match(item_timestamp,
+                 '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+            THEN TRY_CAST(item_timestamp AS TIMESTAMP) END AS timestamp,
+       attrs['username'] AS username,
+       attrs['activity'] AS activity,
+       CASE WHEN regexp_full_match(attrs['duration'], '-?[0-9]+')
+            THEN TRY_CAST(attrs['duration'] AS INTEGER) END AS duration,
+       CASE WHEN regexp_full_match(attrs['calories'], '-?[0-9]+')
+            THEN TRY_CAST(attrs['calories'] AS INTEGER) END AS calories,
+       CASE WHEN regexp_full_match(attrs['heart_rate'], '-?[0-9]+')
+            THEN TRY_CAST(attrs['heart_rate'] AS INTEGER) END AS heart_rate,
+       CASE attrs['verified'] WHEN 'true' THEN true WHEN 'false' THEN false END AS verified,
+       change_id
+FROM last_rows
+WHERE event_type = 'INSERT'
+"""
+
+
 
 def read_change_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record of every distinct delivery with its position."""

@@ -8,6 +8,80 @@ from pulselake.operators import identity, ingest
 from pulselake.plans import inputs
 from pulselake.session import workspace
 
+# Reference SQL (DuckDB, raw tables as views under their names) stating what
+# some of these jobs return; tests compare the jobs with it. Form numbers are
+# an optional sign and ASCII digits after trimming ASCII white space.
+
+# Submission ids seen in more than one row, and whether all those rows match.
+DUPLICATE_SUBMISSIONS_SQL = """
+WITH copies AS (
+    SELECT submission_id, count(*) AS copies FROM workout_submissions
+    GROUP BY submission_id HAVING count(*) > 1),
+variants AS (
+    SELECT submission_id, count(*) AS variants
+    FROM (SELECT DISTINCT * FROM workout_submissions) GROUP BY submission_id)
+SELECT c.submission_id, CAST(c.copies AS BIGINT) AS copies, v.variants = 1 AS identical
+FROM copies c JOIN variants v USING (submission_id)
+"""
+
+_TYPED_POSTS_SQL = """
+posts AS (SELECT DISTINCT ON (submission_id) * FROM workout_submissions),
+trimmed AS (
+    SELECT *,
+           trim(duration, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS duration_t,
+           trim(calories, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS calories_t,
+           trim(heart_rate, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS heart_rate_t
+    FROM posts),
+typed AS (
+    SELECT submission_id, username, received_at, heart_rate AS heart_rate_text,
+           coalesce(nullif(activity_type, ''), nullif(acticity_type, '')) AS activity,
+           CASE WHEN regexp_full_match(duration_t, '[+-]?[0-9]+')
+                THEN TRY_CAST(duration_t AS INTEGER) END AS duration,
+           CASE WHEN regexp_full_match(calories_t, '[+-]?[0-9]+')
+                THEN TRY_CAST(calories_t AS INTEGER) END AS calories,
+           CASE WHEN regexp_full_match(heart_rate_t, '[+-]?[0-9]+')
+                THEN TRY_CAST(heart_rate_t AS INTEGER) END AS heart_rate
+    FROM trimmed),
+checked AS (
+    SELECT submission_id, received_at, list_filter([
+        CASE WHEN username IS NULL OR username = '' THEN 'missing_username' END,
+        CASE WHEN duration IS NULL THEN 'bad_duration' END,
+        CASE WHEN calories IS NULL THEN 'bad_calories' END,
+        CASE WHEN heart_rate_text IS NOT NULL AND heart_rate_text <> '' AND heart_rate IS NULL
+             THEN 'bad_heart_rate' END,
+        CASE WHEN activity IS NOT NULL AND activity NOT IN ('Running', 'Cycling', 'Swimming', 'Yoga')
+             THEN 'bad_activity' END], lambda r: r IS NOT NULL) AS reasons
+    FROM typed)
+"""
+
+# Duration, calories and heart rate of each distinct post as integers.
+CAST_METRICS_SQL = "WITH " + _TYPED_POSTS_SQL + """
+SELECT submission_id, duration, calories, heart_rate FROM typed
+"""
+
+# Every rule each distinct post breaks, in the fixed rule order.
+VALIDATE_SUBMISSIONS_SQL = "WITH " + _TYPED_POSTS_SQL + """
+SELECT submission_id, len(reasons) = 0 AS accepted, reasons FROM checked
+"""
+
+# Per day: posts, and how many fail each rule, plus 'all' for any rule.
+SUBMISSION_QUALITY_DAILY_SQL = "WITH " + _TYPED_POSTS_SQL + """,
+per_post AS (SELECT CAST(received_at AS DATE) AS day, reasons FROM checked),
+days AS (
+    SELECT day, count(*) AS posts, count(*) FILTER (WHERE len(reasons) > 0) AS failures
+    FROM per_post GROUP BY day),
+by_reason AS (
+    SELECT day, reason, count(*) AS failures
+    FROM (SELECT day, unnest(reasons) AS reason FROM per_post) GROUP BY day, reason)
+SELECT b.day, b.reason, CAST(d.posts AS BIGINT) AS posts, CAST(b.failures AS BIGINT) AS failures,
+       b.failures / d.posts AS failure_share
+FROM by_reason b JOIN days d USING (day)
+UNION ALL
+SELECT day, 'all' AS reason, CAST(posts AS BIGINT), CAST(failures AS BIGINT), failures / posts
+FROM days
+"""
+
+
 
 def read_submissions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return inputs.posts(spark, base_dir)

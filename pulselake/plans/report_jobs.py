@@ -6,6 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.operators import reports
 from pulselake.plans import inputs
+from pulselake.plans.feed_jobs import CURRENT_WORKOUTS_SQL
+
+# Reference SQL (DuckDB, raw tables as views under their names): platform use
+# per calendar day over the live workouts replayed from the feed.
+DAILY_PLATFORM_USAGE_SQL = "WITH current_workouts AS (" + CURRENT_WORKOUTS_SQL + """)
+SELECT CAST(timestamp AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS workouts,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS active_users,
+       CAST(sum(calories) AS BIGINT) AS total_calories,
+       CAST(sum(duration) AS BIGINT) AS total_minutes,
+       CAST(count(heart_rate) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE heart_rate >= 180) AS BIGINT) AS high_readings
+FROM current_workouts
+GROUP BY CAST(timestamp AS DATE)
+"""
+
 
 
 def calories_per_user_job(spark: SparkSession, base_dir: str) -> DataFrame:
