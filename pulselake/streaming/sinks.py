@@ -18,6 +18,15 @@ from pulselake.sources.warehouse import has_data_files
 
 CHECKPOINT = "_checkpoint"
 
+# De-duplication state grows with the number of distinct event ids, so it is
+# kept in RocksDB (on local disk, spilled beyond memory) rather than in JVM
+# heap maps, with changelog checkpoints so each commit uploads only the delta.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def batch_folder(root: str, sink: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{sink}/batch={batch_id}"
@@ -45,6 +54,10 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
     ``checkpoint``. By default the query processes what is available and
     stops (a scheduled incremental run); with ``processing_time`` it keeps
     running and the caller owns the returned query."""
+    spark = stream.sparkSession
+    for key, value in STATE_STORE_CONF.items():
+        if not spark.conf.get(key, None):
+            spark.conf.set(key, value)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
