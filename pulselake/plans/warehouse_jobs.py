@@ -13,6 +13,7 @@ from pulselake.plans import inputs
 from pulselake.session import workspace
 from pulselake.sources import warehouse as wh
 from pulselake.sources.staging import read_staged, read_staging, write_staging
+from pulselake.sources.tables import table_path
 
 
 def read_staging_job(spark: SparkSession, base_dir: str, table: str = "workout_log") -> DataFrame:
@@ -114,11 +115,12 @@ def register_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replace_warehouse_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The warehouse first reads the legacy snapshot; the refresh writes the
-    new snapshot elsewhere and only then moves the name."""
+    """The warehouse name first reads the legacy snapshot where it lies; the
+    refresh writes the new snapshot elsewhere and only then moves the name,
+    so the legacy files are never read and written in the same step."""
     root = workspace(spark, "warehouse")
     name = config.WAREHOUSE_TABLE
-    wh.replace_warehouse(inputs.legacy_snapshot(spark, base_dir), root, name)
+    wh.register_table(spark, table_path(base_dir, inputs.WAREHOUSE_ROWS_TABLE), name)
     wh.replace_warehouse(inputs.warehouse(spark, base_dir), root, name)
     return spark.table(name)
 
