@@ -135,3 +135,30 @@ def weekly_activity_mix(workouts: DataFrame) -> DataFrame:
     counts = workouts.groupBy(week.alias("week"), "activity").agg(F.count(F.lit(1)).alias("workouts"))
     return counts.withColumn(
         "share", F.col("workouts") / F.sum("workouts").over(Window.partitionBy("week")))
+
+
+def workout_streaks(workouts: DataFrame) -> DataFrame:
+    """Per user: days with a workout, and the longest run of consecutive
+    calendar days with one (the latest such run on ties).
+
+    Rows are first reduced to distinct (user, day) pairs, so the per-user
+    window sees at most one row per calendar day however many workouts a
+    shared account logs. A run is the set of days whose difference from
+    their rank within the user is constant.
+    """
+    days = (workouts.filter(F.col("timestamp").isNotNull())
+            .select("user_id", F.to_date("timestamp").alias("day"))
+            .distinct())
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
+    runs = (days.withColumn("run", F.date_sub("day", rank))
+            .groupBy("user_id", "run")
+            .agg(F.min("day").alias("streak_start"), F.max("day").alias("streak_end"),
+                 F.count(F.lit(1)).alias("streak_days")))
+    best = F.max_by(F.struct("streak_days", "streak_start", "streak_end"),
+                    F.struct("streak_days", "streak_start"))
+    return (runs.groupBy("user_id")
+            .agg(F.sum("streak_days").alias("active_days"), best.alias("b"))
+            .select("user_id", F.col("active_days").cast("long").alias("active_days"),
+                    F.col("b.streak_days").cast("long").alias("longest_streak"),
+                    F.col("b.streak_start").alias("streak_start"),
+                    F.col("b.streak_end").alias("streak_end")))

@@ -22,6 +22,24 @@ FROM current_workouts
 GROUP BY CAST(timestamp AS DATE)
 """
 
+# Reference SQL: per user, active days and the longest run of consecutive
+# days with a live workout (latest run on ties).
+WORKOUT_STREAKS_SQL = "WITH current_workouts AS (" + CURRENT_WORKOUTS_SQL + """),
+days AS (
+    SELECT DISTINCT user_id, CAST(timestamp AS DATE) AS day
+    FROM current_workouts WHERE timestamp IS NOT NULL),
+runs AS (
+    SELECT user_id, min(day) AS streak_start, max(day) AS streak_end, count(*) AS streak_days
+    FROM (SELECT user_id, day,
+                 day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS run
+          FROM days)
+    GROUP BY user_id, run)
+SELECT user_id, CAST(sum(streak_days) OVER (PARTITION BY user_id) AS BIGINT) AS active_days,
+       CAST(streak_days AS BIGINT) AS longest_streak, streak_start, streak_end
+FROM runs
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY streak_days DESC, streak_start DESC) = 1
+"""
+
 
 
 def calories_per_user_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,3 +85,7 @@ def heart_rate_quantiles_by_activity_job(spark: SparkSession, base_dir: str) ->
 
 def weekly_activity_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.weekly_activity_mix(inputs.workouts(spark, base_dir))
+
+
+def workout_streaks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.workout_streaks(inputs.workouts(spark, base_dir))

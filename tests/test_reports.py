@@ -124,3 +124,16 @@ def test_weekly_mix_shares_sum_to_one(wh):
         assert r.week.weekday() == 0
         totals[r.week] += r.share
     assert all(t == pytest.approx(1.0) for t in totals.values())
+
+
+def test_streaks_match_plain_count(spark):
+    rows = [("u1", dt.datetime(2024, 3, d, h)) for d, h in
+            [(1, 8), (1, 20), (2, 9), (3, 9), (5, 9), (6, 9), (7, 9), (10, 1)]]
+    rows += [("u2", dt.datetime(2024, 2, 28, 23)), ("u2", dt.datetime(2024, 3, 1, 0)),
+             ("u3", None), ("u4", dt.datetime(2024, 3, 9)), ("u4", dt.datetime(2024, 3, 11))]
+    df = spark.createDataFrame(rows, "user_id string, timestamp timestamp_ntz")
+    got = {r.user_id: (r.active_days, r.longest_streak, str(r.streak_start), str(r.streak_end))
+           for r in reports.workout_streaks(df).collect()}
+    assert got == {"u1": (7, 3, "2024-03-05", "2024-03-07"),
+                   "u2": (2, 1, "2024-03-01", "2024-03-01"),
+                   "u4": (2, 1, "2024-03-11", "2024-03-11")}
