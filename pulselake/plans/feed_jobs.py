@@ -37,10 +37,9 @@ GROUP BY event_id
 HAVING count(DISTINCT batch_id) >= 2
 """
 
-# Live workouts: valid records (first delivery of each event id) become
-# change rows, each workout key keeps its last row in sequence order, and
-# keys whose last row is a REMOVE drop out.
-CURRENT_WORKOUTS_SQL = r"""
+# Change rows of the feed: the first delivery of each event id, valid records
+# only, each image as a row of plain attribute values.
+_FEED_CHANGE_ROWS_SQL = r"""
 WITH delivered AS (
     SELECT batch_id, delivered_at, generate_subscripts(records, 1) - 1 AS position,
            unnest(records) AS rec
@@ -79,7 +78,12 @@ unwrapped AS (
                k := e.key,
                v := CASE WHEN map_keys(e.value)[-1] = 'NULL' THEN NULL
                          ELSE map_values(e.value)[-1] END))) AS attrs
-    FROM change_rows),
+    FROM change_rows)
+"""
+
+# Live workouts: each workout key keeps its last change row in sequence order
+# (REMOVE before INSERT within a record); keys whose last row is a REMOVE drop out.
+CURRENT_WORKOUTS_SQL = _FEED_CHANGE_ROWS_SQL + r""",
 keyed AS (
     SELECT *, attrs['user_id'] AS user_id, attrs['timestamp'] AS item_timestamp
     FROM unwrapped
@@ -108,6 +112,73 @@ FROM last_rows
 WHERE event_type = 'INSERT'
 """
 
+# Live user profiles, replayed the same way per user id.
+CURRENT_USERS_SQL = _FEED_CHANGE_ROWS_SQL + r""",
+keyed AS (
+    SELECT *, attrs['user_id'] AS user_id FROM unwrapped
+    WHERE table_name = 'users' AND attrs['user_id'] IS NOT NULL),
+last_rows AS (
+    SELECT * FROM keyed
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id
+        ORDER BY seq_num DESC NULLS LAST, event_rank DESC, change_id DESC NULLS LAST) = 1)
+SELECT user_id,
+       attrs['username'] AS username,
+       CASE WHEN regexp_full_match(attrs['joined_at'],
+                 '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+            THEN TRY_CAST(attrs['joined_at'] AS TIMESTAMP) END AS joined_at,
+       attrs['home_gym'] AS home_gym,
+       change_id
+FROM last_rows
+WHERE event_type = 'INSERT'
+"""
+
+# Owners of live workouts without a live profile.
+ORPHAN_WORKOUTS_SQL = ("WITH live_workouts AS (" + CURRENT_WORKOUTS_SQL + "), live_users AS ("
+                       + CURRENT_USERS_SQL + """)
+SELECT user_id, CAST(count(*) AS BIGINT) AS workouts,
+       min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+FROM live_workouts w
+WHERE NOT EXISTS (SELECT 1 FROM live_users u WHERE u.user_id = w.user_id)
+GROUP BY user_id
+""")
+
+# Handled records (first delivery of each event id) that cannot be flattened,
+# with every reason in a fixed order.
+CHANGE_REJECTS_SQL = r"""
+WITH delivered AS (
+    SELECT batch_id, delivered_at, generate_subscripts(records, 1) - 1 AS position,
+           unnest(records) AS rec
+    FROM change_batches),
+firsts AS (
+    SELECT * FROM delivered
+    QUALIFY row_number() OVER (
+        PARTITION BY coalesce(rec.eventID, '~#' || batch_id || '#' || position)
+        ORDER BY delivered_at, batch_id, position) = 1),
+checked AS (
+    SELECT rec.eventID AS event_id, batch_id, CAST(position AS INTEGER) AS position,
+           rec.eventName AS event_name,
+           list_filter([
+               CASE WHEN NOT coalesce(contains(rec.eventSourceARN, '/'), false) THEN 'no_table' END,
+               CASE WHEN rec.eventName IN ('INSERT', 'MODIFY') AND rec.dynamodb.NewImage IS NULL
+                    THEN 'no_new_image' END,
+               CASE WHEN rec.eventName IN ('MODIFY', 'REMOVE') AND rec.dynamodb.OldImage IS NULL
+                    THEN 'no_old_image' END,
+               CASE WHEN rec.eventName = 'INSERT'
+                         AND coalesce(map_contains(rec.dynamodb.NewImage, 'heart_rate'), false)
+                         AND NOT coalesce(
+                             map_keys(rec.dynamodb.NewImage['heart_rate'])[-1] = 'N'
+                             AND regexp_full_match(map_values(rec.dynamodb.NewImage['heart_rate'])[-1],
+                                                   '-?[0-9]+')
+                             AND TRY_CAST(map_values(rec.dynamodb.NewImage['heart_rate'])[-1] AS INTEGER)
+                                 IS NOT NULL,
+                             false)
+                    THEN 'bad_heart_rate' END], lambda r: r IS NOT NULL) AS reasons
+    FROM firsts
+    WHERE rec.eventName IN ('INSERT', 'MODIFY', 'REMOVE'))
+SELECT event_id, batch_id, position, event_name, reasons FROM checked WHERE len(reasons) > 0
+"""
+
 
 
 def read_change_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
