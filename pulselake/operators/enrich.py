@@ -153,3 +153,29 @@ def alerts_per_user_day(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     return (df.groupBy("user_id", utc_date("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("alerts"),
                  F.max("heart_rate").alias("max_heart_rate")))
+
+
+def model_call_health_daily(parsed_replies: DataFrame) -> DataFrame:
+    """Per UTC day of reply: calls, usable replies, failures by kind and
+    retries, to watch the advice service.
+
+    A call is one distinct reply; it is usable when it succeeded and held
+    advice text. Failures split into rate limits (429), server errors (5xx),
+    timeouts (no status) and the rest, which includes successful calls whose
+    body held no advice.
+    """
+    status = F.col("status_code")
+
+    def count_if(cond):
+        return F.count(F.when(cond, 1))
+
+    return (parsed_replies.groupBy(utc_date("replied_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("calls"),
+                 count_if(F.col("ok")).alias("usable"),
+                 count_if(status == 429).alias("rate_limited"),
+                 count_if(status.between(500, 599)).alias("server_errors"),
+                 count_if(status.isNull()).alias("timeouts"),
+                 count_if(~F.col("ok") & status.isNotNull() & (status != 429)
+                          & ~status.between(500, 599)).alias("other_failures"),
+                 count_if(F.col("attempt") > 1).alias("retries"))
+            .withColumn("usable_share", F.col("usable") / F.col("calls")))

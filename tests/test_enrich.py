@@ -72,3 +72,24 @@ def test_alerts_reach_the_outbox_once(spark, scratch):
     got = {r.change_id: (r.user_id, r.message) for r in read_outbox(spark, path).collect()}
     assert got == {"h1": ("u1", config.ALERT_MESSAGE.format("u1", 185)),
                    "h3": ("Unknown", config.ALERT_MESSAGE.format("Unknown", 180))}
+
+
+def test_model_call_health_counts_each_kind(spark):
+    def reply(text):
+        return json.dumps({"content": [{"type": "text", "text": text}]})
+    replies = spark.createDataFrame([
+        ("r1", "h1", 1, 200, reply("Rest now."), T0),
+        ("r1", "h1", 1, 200, reply("Rest now."), T0),
+        ("r2", "h2", 1, 429, None, T0),
+        ("r3", "h2", 2, 503, "{}", T0),
+        ("r4", "h3", 2, None, None, T0),
+        ("r5", "h3", 1, 200, json.dumps({"content": []}), T0),
+        ("r6", "h4", 1, 200, reply("Fine."), T0 + dt.timedelta(days=1)),
+    ], "reply_id string, event_id string, attempt int, status_code int, body string, "
+       "replied_at timestamp")
+    rows = {str(r.day): r for r in enrich.model_call_health_daily(enrich.parse_advice(replies)).collect()}
+    first = rows["2024-03-01"]
+    assert (first.calls, first.usable, first.rate_limited, first.server_errors, first.timeouts,
+            first.other_failures, first.retries) == (5, 1, 1, 1, 1, 1, 2)
+    assert first.usable_share == 0.2
+    assert (rows["2024-03-02"].calls, rows["2024-03-02"].usable) == (1, 1)
