@@ -62,18 +62,30 @@ def favourite_activities(preferences: DataFrame) -> DataFrame:
 
 
 def user_activity_summary(warehouse: DataFrame) -> DataFrame:
-    """One profile line per user combining the four reports."""
-    base = (warehouse.groupBy("user_id")
-            .agg(F.first("user_username", ignorenulls=True).alias("username"),
-                 F.count(F.lit(1)).alias("workouts"),
+    """One profile line per user combining the four reports.
+
+    One pass: rows are first reduced per (user, activity), then per user.
+    The favourite is the activity with the most workouts, the least name on
+    ties; rows without an activity count everywhere except there.
+    """
+    per_activity = (warehouse.groupBy("user_id", "activity")
+                    .agg(F.first("user_username", ignorenulls=True).alias("username"),
+                         F.count(F.lit(1)).alias("workouts"),
+                         F.sum("calories").alias("calories"),
+                         F.sum("duration").alias("minutes"),
+                         F.max("duration").alias("max_duration"),
+                         F.sum("heart_rate").alias("hr_sum"),
+                         F.count("heart_rate").alias("hr_count")))
+    rank = F.when(F.col("activity").isNotNull(),
+                  F.struct((-F.col("workouts")).alias("w"), F.col("activity").alias("a")))
+    return (per_activity.groupBy("user_id")
+            .agg(F.first("username", ignorenulls=True).alias("username"),
+                 F.sum("workouts").cast("long").alias("workouts"),
                  F.sum("calories").cast("long").alias("total_calories"),
-                 F.sum("duration").cast("long").alias("total_minutes"),
-                 F.max("duration").alias("max_duration"),
-                 F.avg("heart_rate").alias("avg_heart_rate")))
-    fav = favourite_activities(activity_preferences(warehouse))
-    return (base.join(fav, "user_id", "left")
-            .select("user_id", "username", "workouts", "total_calories", "total_minutes",
-                    "favourite_activity", "max_duration", "avg_heart_rate"))
+                 F.sum("minutes").cast("long").alias("total_minutes"),
+                 F.min_by("activity", rank).alias("favourite_activity"),
+                 F.max("max_duration").alias("max_duration"),
+                 (F.sum("hr_sum") / F.sum("hr_count")).alias("avg_heart_rate")))
 
 
 def top_users_by_calories(per_user: DataFrame, k: int = 10) -> DataFrame:

@@ -89,13 +89,21 @@ def current_users(state: DataFrame) -> DataFrame:
                     "change_id"))
 
 
-def orphan_workouts(workouts: DataFrame, users: DataFrame) -> DataFrame:
-    """Owners of live workouts without a live profile."""
-    orphans = workouts.join(users.select("user_id"), "user_id", "left_anti")
-    return (orphans.groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("workouts"),
-                 F.min("timestamp").alias("first_timestamp"),
-                 F.max("timestamp").alias("last_timestamp")))
+def orphan_workouts(state: DataFrame) -> DataFrame:
+    """Owners of live workouts without a live profile.
+
+    One aggregation per user id over the replayed state of both tables, so
+    the replay is not repeated for a join of workouts to profiles.
+    """
+    is_workout = F.col("table_name") == "workout_log"
+    ts = F.when(is_workout, iso_local_time("item_timestamp"))
+    per_user = (state.groupBy("user_id")
+                .agg(F.count(F.when(is_workout, 1)).alias("workouts"),
+                     F.count(F.when(F.col("table_name") == "users", 1)).alias("profiles"),
+                     F.min(ts).alias("first_timestamp"),
+                     F.max(ts).alias("last_timestamp")))
+    return (per_user.filter((F.col("workouts") > 0) & (F.col("profiles") == 0))
+            .select("user_id", "workouts", "first_timestamp", "last_timestamp"))
 
 
 def user_profile_history(rows: DataFrame) -> DataFrame:
@@ -122,22 +130,25 @@ def user_profile_history(rows: DataFrame) -> DataFrame:
                     F.col("is_last").alias("is_current")))
 
 
-def workout_change_summary(rows: DataFrame, state: DataFrame) -> DataFrame:
+def workout_change_summary(rows: DataFrame) -> DataFrame:
     """Per workout key found in any image: counts of inserts, edits and
-    removes, whether it is live, and its first and last change time."""
+    removes, whether it is live, and its first and last change time.
+
+    Rows are first reduced per (key, record), keeping the record's last row
+    in replay order, then per key; the key is live when its last row is an
+    INSERT, exactly as replay decides.
+    """
     w = keyed(rows, {"workout_log": ("user_id", "timestamp")})
-    per_record = (w.select(F.get("key", 0).alias("user_id"), F.get("key", 1).alias("item_timestamp"),
-                           "change_id", "event_name", "created_at")
-                  .dropDuplicates(["user_id", "item_timestamp", "change_id"]))
-    summary = (per_record.groupBy("user_id", "item_timestamp")
-               .agg(F.count(F.when(F.col("event_name") == "INSERT", 1)).alias("inserts"),
-                    F.count(F.when(F.col("event_name") == "MODIFY", 1)).alias("edits"),
-                    F.count(F.when(F.col("event_name") == "REMOVE", 1)).alias("removes"),
-                    F.min("created_at").alias("first_change"),
-                    F.max("created_at").alias("last_change")))
-    live = (state.filter(F.col("table_name") == "workout_log")
-            .select("user_id", "item_timestamp", F.lit(True).alias("live")))
-    return (summary.join(live, ["user_id", "item_timestamp"], "left")
-            .select("user_id", "item_timestamp", "inserts", "edits", "removes",
-                    F.coalesce("live", F.lit(False)).alias("live"),
-                    "first_change", "last_change"))
+    per_record = (w.groupBy(F.get("key", 0).alias("user_id"), F.get("key", 1).alias("item_timestamp"),
+                            "change_id")
+                  .agg(F.first("event_name").alias("event_name"),
+                       F.min("created_at").alias("created_at"),
+                       F.max_by("event_type", change_order()).alias("last_type"),
+                       F.max(change_order()).alias("order")))
+    return (per_record.groupBy("user_id", "item_timestamp")
+            .agg(F.count(F.when(F.col("event_name") == "INSERT", 1)).alias("inserts"),
+                 F.count(F.when(F.col("event_name") == "MODIFY", 1)).alias("edits"),
+                 F.count(F.when(F.col("event_name") == "REMOVE", 1)).alias("removes"),
+                 (F.max_by("last_type", "order") == "INSERT").alias("live"),
+                 F.min("created_at").alias("first_change"),
+                 F.max("created_at").alias("last_change")))

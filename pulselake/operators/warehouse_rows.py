@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pulselake import config
 from pulselake.functions.text import iso_local_time, strict_int
 from pulselake.operators.state import keyed, replay_live
+from pulselake.session import checkpoint_root
 from pulselake.sources.staging import file_name_time, read_staging
 
 _ORDER = T.StructType([
@@ -95,9 +96,15 @@ def join_live(workouts: DataFrame, users: DataFrame) -> DataFrame:
 
 def current_warehouse(staged_files: DataFrame, feed_rows: DataFrame,
                       keys=config.DEFAULT_KEYS) -> DataFrame:
-    """Live workouts joined to live profiles, from staging and the feed."""
+    """Live workouts joined to live profiles, from staging and the feed.
+
+    Both sides of the join come from one replay, which is written once as a
+    reliable checkpoint in the shared checkpoint folder; without it Spark
+    would read, de-duplicate and replay the inputs once per side.
+    """
     rows = legacy_change_rows(staged_files).unionByName(feed_change_rows(feed_rows))
-    live = live_items(rows, keys)
+    checkpoint_root(rows.sparkSession)
+    live = live_items(rows, keys).checkpoint(eager=True)
     return join_live(live_workout_rows(live), live_user_rows(live))
 
 

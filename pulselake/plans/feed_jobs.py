@@ -249,8 +249,7 @@ def current_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_workouts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    live = inputs.live_state(spark, base_dir)
-    return state.orphan_workouts(state.current_workouts(live), state.current_users(live))
+    return state.orphan_workouts(inputs.live_state(spark, base_dir))
 
 
 def user_profile_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -258,8 +257,7 @@ def user_profile_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def workout_change_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = inputs.change_rows(spark, base_dir)
-    return state.workout_change_summary(rows, state.current_state(rows))
+    return state.workout_change_summary(inputs.change_rows(spark, base_dir))
 
 
 def join_workouts_users_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ replay of random edit histories."""
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
 from conftest import batches, record, tagged
 
@@ -85,5 +86,32 @@ def test_typed_workouts_and_orphans(spark):
     assert (w["u1"].duration, w["u1"].calories, w["u1"].heart_rate, w["u1"].verified) == (12, None, -5, True)
     assert str(w["u1"].timestamp) == "2024-03-01 10:00:00.500000"
     assert (w["u2"].timestamp, w["u2"].duration, w["u2"].verified) == (None, None, None)
-    orphans = state.orphan_workouts(state.current_workouts(live), state.current_users(live)).collect()
+    orphans = state.orphan_workouts(live).collect()
     assert [(r.user_id, r.workouts) for r in orphans] == [("u2", 1)]
+
+
+def test_workout_change_summary_matches_plain_count(spark):
+    recs, live = _random_history(11)
+    for i, r in enumerate(recs):
+        r["dynamodb"]["ApproximateCreationDateTime"] = Decimal(1_710_000_000 + 60 * i)
+    feed = batches(spark, [(1, None, recs)])
+    rows = changes.change_rows(changes.valid_records(changes.prepared_records(feed)))
+    got = {(r.user_id, r.item_timestamp): (r.inserts, r.edits, r.removes, r.live,
+                                           int(r.first_change.timestamp()), int(r.last_change.timestamp()))
+           for r in state.workout_change_summary(rows).collect()}
+    want = {}
+    for r in recs:
+        if "workout_log" not in r["eventSourceARN"]:
+            continue
+        keys = set()
+        for image in (r["dynamodb"]["NewImage"], r["dynamodb"]["OldImage"]):
+            if image:
+                keys.add((image["user_id"]["S"], image["timestamp"]["S"]))
+        t = int(r["dynamodb"]["ApproximateCreationDateTime"])
+        for k in keys:
+            ins, eds, rem, _, lo, hi = want.get(k, (0, 0, 0, False, t, t))
+            name = r["eventName"]
+            want[k] = (ins + (name == "INSERT"), eds + (name == "MODIFY"), rem + (name == "REMOVE"),
+                       False, min(lo, t), max(hi, t))
+    want = {k: (a, b, c, ("workout_log", k) in live, lo, hi) for k, (a, b, c, _, lo, hi) in want.items()}
+    assert got == want
