@@ -35,21 +35,23 @@ def classify_heart_rate(readings: DataFrame, threshold: int = config.HIGH_HEART_
     return readings.withColumn("is_high", F.col("heart_rate") >= F.lit(threshold))
 
 
+def _context() -> list[F.Column]:
+    return [F.coalesce("activity", F.lit("a workout")).alias("activity"),
+            F.coalesce("duration", F.lit("0")).alias("duration"),
+            F.coalesce("calories", F.lit("0")).alias("calories"),
+            F.coalesce("user_id", F.lit("Unknown")).alias("user")]
+
+
 def fill_context(readings: DataFrame) -> DataFrame:
     """Message-text defaults for missing details of each reading's own record."""
-    return readings.select(
-        "change_id",
-        F.coalesce("activity", F.lit("a workout")).alias("activity"),
-        F.coalesce("duration", F.lit("0")).alias("duration"),
-        F.coalesce("calories", F.lit("0")).alias("calories"),
-        F.coalesce("user_id", F.lit("Unknown")).alias("user"))
+    return readings.select("change_id", *_context())
 
 
 def build_prompts(classified: DataFrame, high_template: str = config.HIGH_PROMPT,
                   normal_template: str = config.NORMAL_PROMPT) -> DataFrame:
-    """The advice prompt of each reading: urgent when high, else encouraging."""
-    ctx = fill_context(classified)
-    df = classified.select("change_id", "is_high", "heart_rate").join(ctx, "change_id")
+    """The advice prompt of each reading: urgent when high, else encouraging.
+    One projection of the readings; the defaults are filled in place."""
+    df = classified.select("change_id", "is_high", "heart_rate", *_context())
     slots = [F.col("activity"), F.col("duration"), F.col("calories"),
              F.col("heart_rate").cast("string")]
     prompt = F.when(F.col("is_high"), fill_template(high_template, *slots)) \
@@ -100,17 +102,19 @@ def best_replies(parsed: DataFrame) -> DataFrame:
 
 def attach_advice(classified: DataFrame, parsed_replies: DataFrame,
                   normal_fallback: str = config.NORMAL_FALLBACK,
-                  high_fallback: str = config.HIGH_FALLBACK) -> DataFrame:
+                  high_fallback: str = config.HIGH_FALLBACK,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """Advice per reading: the chosen model reply, or the fallback of its
-    risk class when the model gave none."""
+    risk class when the model gave none. ``carry`` names reading columns
+    to keep beside the advice."""
     best = best_replies(parsed_replies).withColumnRenamed("event_id", "change_id")
-    df = classified.select("change_id", "is_high").join(best, "change_id", "left")
+    df = classified.select("change_id", "is_high", *carry).join(best, "change_id", "left")
     fallback = F.when(F.col("is_high"), F.lit(high_fallback)).otherwise(F.lit(normal_fallback))
     return df.select(
         "change_id", "is_high",
         F.coalesce("advice", fallback).alias("ai_summary"),
         F.when(F.col("advice").isNotNull(), F.lit("model")).otherwise(F.lit("fallback"))
-        .alias("source"))
+        .alias("source"), *carry)
 
 
 def attach_generated_advice(classified: DataFrame, generated: DataFrame,
@@ -138,18 +142,19 @@ def heart_rate_alerts(classified: DataFrame, subject: str = config.ALERT_SUBJECT
                     .alias("message")))
 
 
-def advice_coverage(advice: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per UTC day and risk class: readings, model answers and their share."""
-    df = advice.join(readings.select("change_id", "created_at"), "change_id")
-    return (df.groupBy(utc_date("created_at").alias("day"), "is_high")
+def advice_coverage(advice: DataFrame) -> DataFrame:
+    """Per UTC day and risk class: readings, model answers and their share.
+    ``advice`` is :func:`attach_advice` output carrying ``created_at``."""
+    return (advice.groupBy(utc_date("created_at").alias("day"), "is_high")
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count(F.when(F.col("source") == "model", 1)).alias("from_model"))
             .withColumn("model_share", F.col("from_model") / F.col("readings")))
 
 
-def alerts_per_user_day(alerts: DataFrame, readings: DataFrame) -> DataFrame:
-    """Alerts per user and UTC day, with the greatest reading."""
-    df = alerts.join(readings.select("change_id", "created_at"), "change_id")
+def alerts_per_user_day(classified: DataFrame) -> DataFrame:
+    """Alerts per user (as the alert names them) and UTC day of the reading,
+    with the greatest reading; counted straight from the classified readings."""
+    df = classified.filter("is_high").withColumn("user_id", F.coalesce("user_id", F.lit("Unknown")))
     return (df.groupBy("user_id", utc_date("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("alerts"),
                  F.max("heart_rate").alias("max_heart_rate")))

@@ -7,7 +7,7 @@ Repeated posts (same ``submission_id``) are copies and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake import config
@@ -108,14 +108,20 @@ def duplicate_submissions(posts: DataFrame) -> DataFrame:
 
 
 def submission_quality_daily(checked: DataFrame) -> DataFrame:
-    """Per day: posts, and failures per rule plus 'all' for any rule."""
-    per_post = checked.select(F.to_date("received_at").alias("day"), "reasons")
-    days = (per_post.groupBy("day")
-            .agg(F.count(F.lit(1)).alias("posts"),
-                 F.count(F.when(F.size("reasons") > 0, 1)).alias("failures")))
-    by_reason = (per_post.select("day", F.explode("reasons").alias("reason"))
-                 .groupBy("day", "reason").agg(F.count(F.lit(1)).alias("failures")))
-    rules = by_reason.join(days.select("day", "posts"), "day")
-    total = days.select("day", F.lit("all").alias("reason"), "posts", "failures")
-    out = rules.select("day", "reason", "posts", "failures").unionByName(total)
-    return out.withColumn("failure_share", F.col("failures") / F.col("posts"))
+    """Per day: posts, and failures per rule plus 'all' for any rule.
+
+    Each post contributes one 'all' entry (failed or not) and one entry per
+    broken rule; a single grouped count gives every row, and the day's post
+    count is then spread over that day's few aggregated rows.
+    """
+    entries = F.concat(
+        F.array(F.struct(F.lit("all").alias("reason"),
+                         (F.size("reasons") > 0).cast("int").alias("failed"))),
+        F.transform("reasons", lambda r: F.struct(r.alias("reason"), F.lit(1).alias("failed"))))
+    counted = (checked.select(F.to_date("received_at").alias("day"), F.inline(entries))
+               .groupBy("day", "reason")
+               .agg(F.count(F.lit(1)).alias("entries"), F.sum("failed").alias("failures")))
+    posts = F.max(F.when(F.col("reason") == "all", F.col("entries"))).over(Window.partitionBy("day"))
+    return counted.select("day", "reason", posts.cast("long").alias("posts"),
+                          F.col("failures").cast("long").alias("failures"),
+                          (F.col("failures") / posts).alias("failure_share"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.operators import identity, ingest
 from pulselake.plans import inputs
-from pulselake.session import workspace
+from pulselake.session import checkpoint_root, workspace
 
 # Reference SQL (DuckDB, raw tables as views under their names) stating what
 # some of these jobs return; tests compare the jobs with it. Form numbers are
@@ -117,8 +117,14 @@ def submission_quality_daily_job(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def write_ingest_tables(checked: DataFrame, root: str) -> tuple[str, str]:
-    """Write accepted records and the quarantine table under ``root``."""
+    """Write accepted records and the quarantine table under ``root``.
+
+    The checked posts feed two writes, so they are checkpointed once in the
+    shared checkpoint folder rather than read and de-duplicated twice.
+    """
     accepted, rejected = f"{root}/accepted", f"{root}/rejected"
+    checkpoint_root(checked.sparkSession)
+    checked = checked.checkpoint(eager=True)
     ingest.accepted_records(checked).write.mode("overwrite").parquet(accepted)
     ingest.rejected_submissions(checked).write.mode("overwrite").parquet(rejected)
     return accepted, rejected

@@ -93,3 +93,18 @@ def test_model_call_health_counts_each_kind(spark):
             first.other_failures, first.retries) == (5, 1, 1, 1, 1, 1, 2)
     assert first.usable_share == 0.2
     assert (rows["2024-03-02"].calls, rows["2024-03-02"].usable) == (1, 1)
+
+
+def test_alerts_per_user_day_and_coverage(spark):
+    classified = _classified(spark)
+    got = {(r.user_id, str(r.day)): (r.alerts, r.max_heart_rate)
+           for r in enrich.alerts_per_user_day(classified).collect()}
+    assert got == {("u1", "2024-03-09"): (1, 185), ("Unknown", "2024-03-09"): (1, 180)}
+    replies = spark.createDataFrame(
+        [("r1", "h2", 1, 200, json.dumps({"content": [{"text": "Nice."}]}), T0)],
+        "reply_id string, event_id string, attempt int, status_code int, body string, "
+        "replied_at timestamp")
+    advice = enrich.attach_advice(classified, enrich.parse_advice(replies), carry=("created_at",))
+    cov = {(str(r.day), r.is_high): (r.readings, r.from_model, r.model_share)
+           for r in enrich.advice_coverage(advice).collect()}
+    assert cov == {("2024-03-09", True): (2, 0, 0.0), ("2024-03-09", False): (1, 1, 1.0)}
