@@ -74,12 +74,17 @@ def read_staging(staged: DataFrame, table: str | None = "workout_log",
         files = files.filter(F.col("table_name") == table)
     parsed = files.select("path", "table_name", "event_folder",
                           _csv_records("body").alias("records"))
-    parsed = parsed.filter(F.size("records") > 0).select(
+    # No filter may reference the parsed records: Spark would push it below
+    # the projection and run the parser twice. An empty or missing body gives
+    # no data rows; the outer explode's empty marker row is dropped by
+    # position, which is a filter on the explode's own output.
+    parsed = parsed.select(
         "path", "table_name", "event_folder",
         F.col("records")[0].alias("header"),
         F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0))).alias("rows"))
     rows = parsed.select("path", "table_name", "event_folder", "header",
-                         F.posexplode("rows").alias("pos", "values"))
+                         F.posexplode_outer("rows").alias("pos", "values"))
+    rows = rows.filter(F.col("pos").isNotNull())
     tokens = list(null_values)
     pairs = F.filter(F.arrays_zip(F.col("header").alias("k"), F.col("values").alias("v")),
                      lambda e: e["k"].isNotNull())

@@ -46,6 +46,8 @@ def test_legacy_staged_files_bind_their_own_header(spark):
         ("staging/workout_log/modify/b_2024-02-02 10:00:00.csv",
          'username,user_id\nnan,u2\n"multi\nline",u2\n', dt.datetime(2024, 2, 2)),
         ("staging/users/insert/c.csv", "user_id\nu9\n", dt.datetime(2024, 2, 3)),
+        ("staging/workout_log/insert/empty.csv", "", dt.datetime(2024, 2, 4)),
+        ("staging/workout_log/insert/header_only.csv", "user_id,calories\n", dt.datetime(2024, 2, 4)),
     ], "path string, body string, written_at timestamp")
     rows = sorted(read_staging(files, "workout_log", null_values=["nan"]).collect(),
                   key=lambda r: (r.path, r.row_number))
