@@ -80,7 +80,7 @@ def read_staging(staged: DataFrame, table: str | None = "workout_log",
     # position, which is a filter on the explode's own output.
     parsed = parsed.select(
         "path", "table_name", "event_folder",
-        F.col("records")[0].alias("header"),
+        F.get("records", 0).alias("header"),
         F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0))).alias("rows"))
     rows = parsed.select("path", "table_name", "event_folder", "header",
                          F.posexplode_outer("rows").alias("pos", "values"))
