@@ -119,7 +119,7 @@ def user_profile_history(rows: DataFrame) -> DataFrame:
              .withColumn("version", F.sum(F.when(F.col("event_type") == "INSERT", 1).otherwise(0))
                          .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
              .withColumn("next_created_at", F.lead("created_at").over(w))
-             .withColumn("is_last", F.lead("change_id").over(w).isNull()))
+             .withColumn("is_last", F.lead(F.lit(1)).over(w).isNull()))
     return (users.filter(F.col("event_type") == "INSERT")
             .select("user_id",
                     F.col("version").cast("int").alias("version"),

@@ -39,7 +39,7 @@ HAVING count(DISTINCT batch_id) >= 2
 
 # Change rows of the feed: the first delivery of each event id, valid records
 # only, each image as a row of plain attribute values.
-_FEED_CHANGE_ROWS_SQL = r"""
+FEED_CHANGE_ROWS_SQL = r"""
 WITH delivered AS (
     SELECT batch_id, delivered_at, generate_subscripts(records, 1) - 1 AS position,
            unnest(records) AS rec
@@ -52,6 +52,8 @@ firsts AS (
 valid AS (
     SELECT rec.eventID AS change_id, rec.eventName AS event_name,
            split_part(rec.eventSourceARN, '/', 2) AS table_name,
+           make_timestamp(CAST(rec.dynamodb.ApproximateCreationDateTime * 1000000 AS BIGINT))
+               AS created_at,
            TRY_CAST(rec.dynamodb.SequenceNumber AS DECIMAL(38, 0)) AS seq_num,
            rec.dynamodb.NewImage AS new_image, rec.dynamodb.OldImage AS old_image
     FROM firsts
@@ -67,13 +69,15 @@ valid AS (
                    AND TRY_CAST(map_values(rec.dynamodb.NewImage['heart_rate'])[-1] AS INTEGER) IS NOT NULL,
                    false))),
 change_rows AS (
-    SELECT change_id, table_name, seq_num, 1 AS event_rank, 'INSERT' AS event_type, new_image AS image
+    SELECT change_id, table_name, created_at, seq_num, 1 AS event_rank, 'INSERT' AS event_type,
+           new_image AS image
     FROM valid WHERE event_name IN ('INSERT', 'MODIFY')
     UNION ALL
-    SELECT change_id, table_name, seq_num, 0 AS event_rank, 'REMOVE' AS event_type, old_image AS image
+    SELECT change_id, table_name, created_at, seq_num, 0 AS event_rank, 'REMOVE' AS event_type,
+           old_image AS image
     FROM valid WHERE event_name IN ('MODIFY', 'REMOVE')),
 unwrapped AS (
-    SELECT change_id, table_name, seq_num, event_rank, event_type,
+    SELECT change_id, table_name, created_at, seq_num, event_rank, event_type,
            map_from_entries(list_transform(map_entries(image), lambda e: struct_pack(
                k := e.key,
                v := CASE WHEN map_keys(e.value)[-1] = 'NULL' THEN NULL
@@ -83,7 +87,7 @@ unwrapped AS (
 
 # Live workouts: each workout key keeps its last change row in sequence order
 # (REMOVE before INSERT within a record); keys whose last row is a REMOVE drop out.
-CURRENT_WORKOUTS_SQL = _FEED_CHANGE_ROWS_SQL + r""",
+CURRENT_WORKOUTS_SQL = FEED_CHANGE_ROWS_SQL + r""",
 keyed AS (
     SELECT *, attrs['user_id'] AS user_id, attrs['timestamp'] AS item_timestamp
     FROM unwrapped
@@ -113,7 +117,7 @@ WHERE event_type = 'INSERT'
 """
 
 # Live user profiles, replayed the same way per user id.
-CURRENT_USERS_SQL = _FEED_CHANGE_ROWS_SQL + r""",
+CURRENT_USERS_SQL = FEED_CHANGE_ROWS_SQL + r""",
 keyed AS (
     SELECT *, attrs['user_id'] AS user_id FROM unwrapped
     WHERE table_name = 'users' AND attrs['user_id'] IS NOT NULL),
@@ -143,6 +147,29 @@ WHERE NOT EXISTS (SELECT 1 FROM live_users u WHERE u.user_id = w.user_id)
 GROUP BY user_id
 """)
 
+# Every version of each user profile with the interval it was valid: user
+# change rows in replay order, each INSERT row opening a version that lasts
+# until the user's next row.
+USER_PROFILE_HISTORY_SQL = FEED_CHANGE_ROWS_SQL + r""",
+users AS (
+    SELECT *, attrs['user_id'] AS user_id FROM unwrapped
+    WHERE table_name = 'users' AND attrs['user_id'] IS NOT NULL),
+ordered AS (
+    SELECT *,
+           sum(CASE WHEN event_type = 'INSERT' THEN 1 ELSE 0 END) OVER (
+               w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version,
+           lead(created_at) OVER w AS next_created_at,
+           lead(1) OVER w IS NULL AS is_last
+    FROM users
+    WINDOW w AS (PARTITION BY user_id
+                 ORDER BY seq_num NULLS FIRST, event_rank, change_id NULLS FIRST))
+SELECT user_id, CAST(version AS INTEGER) AS version,
+       attrs['username'] AS username, attrs['home_gym'] AS home_gym,
+       created_at AS valid_from, next_created_at AS valid_to, is_last AS is_current
+FROM ordered
+WHERE event_type = 'INSERT'
+"""
+
 # Handled records (first delivery of each event id) that cannot be flattened,
 # with every reason in a fixed order.
 CHANGE_REJECTS_SQL = r"""
