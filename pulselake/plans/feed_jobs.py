@@ -54,6 +54,7 @@ valid AS (
            split_part(rec.eventSourceARN, '/', 2) AS table_name,
            make_timestamp(CAST(rec.dynamodb.ApproximateCreationDateTime * 1000000 AS BIGINT))
                AS created_at,
+           rec.dynamodb.SequenceNumber AS sequence_number,
            TRY_CAST(rec.dynamodb.SequenceNumber AS DECIMAL(38, 0)) AS seq_num,
            rec.dynamodb.NewImage AS new_image, rec.dynamodb.OldImage AS old_image
     FROM firsts
@@ -69,15 +70,18 @@ valid AS (
                    AND TRY_CAST(map_values(rec.dynamodb.NewImage['heart_rate'])[-1] AS INTEGER) IS NOT NULL,
                    false))),
 change_rows AS (
-    SELECT change_id, table_name, created_at, seq_num, 1 AS event_rank, 'INSERT' AS event_type,
+    SELECT change_id, table_name, event_name, created_at, sequence_number, seq_num,
+           1 AS event_rank, 'INSERT' AS event_type,
            new_image AS image
     FROM valid WHERE event_name IN ('INSERT', 'MODIFY')
     UNION ALL
-    SELECT change_id, table_name, created_at, seq_num, 0 AS event_rank, 'REMOVE' AS event_type,
+    SELECT change_id, table_name, event_name, created_at, sequence_number, seq_num,
+           0 AS event_rank, 'REMOVE' AS event_type,
            old_image AS image
     FROM valid WHERE event_name IN ('MODIFY', 'REMOVE')),
 unwrapped AS (
-    SELECT change_id, table_name, created_at, seq_num, event_rank, event_type,
+    SELECT change_id, table_name, event_name, created_at, sequence_number, seq_num, event_rank,
+           event_type,
            map_from_entries(list_transform(map_entries(image), lambda e: struct_pack(
                k := e.key,
                v := CASE WHEN map_keys(e.value)[-1] = 'NULL' THEN NULL
@@ -85,6 +89,26 @@ unwrapped AS (
     FROM change_rows)
 """
 
+# Flat change rows of the whole feed, and the insert, modify and remove
+# branches and change times taken from them.
+FLATTEN_CHANGES_SQL = FEED_CHANGE_ROWS_SQL + """
+SELECT change_id, table_name, event_name, event_type, created_at, sequence_number, attrs
+FROM unwrapped
+"""
+INSERT_ROWS_SQL = FEED_CHANGE_ROWS_SQL + """
+SELECT change_id, table_name, event_type, created_at, attrs FROM unwrapped WHERE event_name = 'INSERT'
+"""
+MODIFY_ROWS_SQL = FEED_CHANGE_ROWS_SQL + """
+SELECT change_id, table_name, event_type, created_at, attrs FROM unwrapped WHERE event_name = 'MODIFY'
+"""
+REMOVE_ROWS_SQL = FEED_CHANGE_ROWS_SQL + """
+SELECT change_id, change_id AS event_id, table_name, event_type, created_at, attrs
+FROM unwrapped WHERE event_name = 'REMOVE'
+"""
+STAMP_CHANGE_TIME_SQL = FEED_CHANGE_ROWS_SQL + """
+SELECT change_id, event_type, created_at FROM unwrapped
+"""
+
 # Live workouts: each workout key keeps its last change row in sequence order
 # (REMOVE before INSERT within a record); keys whose last row is a REMOVE drop out.
 CURRENT_WORKOUTS_SQL = FEED_CHANGE_ROWS_SQL + r""",
