@@ -37,6 +37,28 @@ GROUP BY event_id
 HAVING count(DISTINCT batch_id) >= 2
 """
 
+# Every record of every distinct delivery with its position, as read from
+# the feed, and what the table name and the branch of each record are.
+_FEED_RECORDS_SQL = """
+WITH deliveries AS (SELECT DISTINCT ON (batch_id) * FROM change_batches),
+feed_records AS (
+    SELECT batch_id, CAST(generate_subscripts(records, 1) - 1 AS INTEGER) AS position,
+           unnest(records) AS rec
+    FROM deliveries)
+"""
+SOURCE_TABLE_SQL = _FEED_RECORDS_SQL + """
+SELECT batch_id, position, rec.eventID AS event_id,
+       CASE WHEN contains(rec.eventSourceARN, '/') THEN split_part(rec.eventSourceARN, '/', 2) END
+           AS table_name
+FROM feed_records
+"""
+ROUTE_CHANGES_SQL = _FEED_RECORDS_SQL + """
+SELECT batch_id, position, rec.eventID AS event_id,
+       CASE WHEN rec.eventName IN ('INSERT', 'MODIFY', 'REMOVE') THEN rec.eventName ELSE 'SKIP' END
+           AS branch
+FROM feed_records
+"""
+
 # Change rows of the feed: the first delivery of each event id, valid records
 # only, each image as a row of plain attribute values.
 FEED_CHANGE_ROWS_SQL = r"""
