@@ -111,6 +111,21 @@ unwrapped AS (
     FROM change_rows)
 """
 
+# One row per record (first delivery of each event id), image side and
+# attribute, with the attribute's last tag and its value.
+UNWRAP_IMAGE_SQL = FEED_CHANGE_ROWS_SQL + """,
+sides AS (
+    SELECT rec.eventID AS event_id, 'new' AS image, rec.dynamodb.NewImage AS m
+    FROM firsts WHERE rec.dynamodb.NewImage IS NOT NULL
+    UNION ALL
+    SELECT rec.eventID AS event_id, 'old' AS image, rec.dynamodb.OldImage AS m
+    FROM firsts WHERE rec.dynamodb.OldImage IS NOT NULL),
+entries AS (SELECT event_id, image, unnest(map_entries(m)) AS e FROM sides)
+SELECT event_id, image, e.key AS attribute, map_keys(e.value)[-1] AS tag,
+       CASE WHEN map_keys(e.value)[-1] = 'NULL' THEN NULL ELSE map_values(e.value)[-1] END AS value
+FROM entries
+"""
+
 # Flat change rows of the whole feed, and the insert, modify and remove
 # branches and change times taken from them.
 FLATTEN_CHANGES_SQL = FEED_CHANGE_ROWS_SQL + """

@@ -64,6 +64,43 @@ VALIDATE_SUBMISSIONS_SQL = "WITH " + _TYPED_POSTS_SQL + """
 SELECT submission_id, len(reasons) = 0 AS accepted, reasons FROM checked
 """
 
+# A generated id for each distinct post left without one.
+FILL_USER_ID_SQL = """
+WITH posts AS (SELECT DISTINCT ON (submission_id) * FROM workout_submissions)
+SELECT submission_id,
+       CASE WHEN user_id IS NULL OR user_id = ''
+            THEN 'USER-' || substr(sha256(CAST(submission_id AS VARCHAR)), 1, 8)
+            ELSE user_id END AS user_id,
+       user_id IS NULL OR user_id = '' AS generated
+FROM posts
+"""
+
+# Known form fields of each distinct post, the activity from either spelling.
+PROJECT_WORKOUT_SQL = """
+WITH posts AS (SELECT DISTINCT ON (submission_id) * FROM workout_submissions)
+SELECT submission_id, user_id, username,
+       coalesce(nullif(activity_type, ''), nullif(acticity_type, '')) AS activity,
+       duration, calories, heart_rate, received_at AS timestamp
+FROM posts
+"""
+
+# Typed records of accepted posts, and refused posts with their reasons.
+INGEST_SUBMISSIONS_SQL = "WITH " + _TYPED_POSTS_SQL + """
+SELECT t.submission_id,
+       CASE WHEN p.user_id IS NULL OR p.user_id = ''
+            THEN 'USER-' || substr(sha256(CAST(t.submission_id AS VARCHAR)), 1, 8)
+            ELSE p.user_id END AS user_id,
+       t.username, t.activity, t.duration, t.calories, t.heart_rate, t.received_at AS timestamp
+FROM typed t JOIN checked c USING (submission_id) JOIN posts p USING (submission_id)
+WHERE len(c.reasons) = 0
+"""
+REJECTED_SUBMISSIONS_SQL = "WITH " + _TYPED_POSTS_SQL + """
+SELECT p.submission_id, p.user_id, p.username, p.activity_type, p.acticity_type, p.duration,
+       p.calories, p.heart_rate, p.received_at, c.reasons
+FROM posts p JOIN checked c USING (submission_id)
+WHERE len(c.reasons) > 0
+"""
+
 # Per day: posts, and how many fail each rule, plus 'all' for any rule.
 SUBMISSION_QUALITY_DAILY_SQL = "WITH " + _TYPED_POSTS_SQL + """,
 per_post AS (SELECT CAST(received_at AS DATE) AS day, reasons FROM checked),
