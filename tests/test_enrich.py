@@ -108,3 +108,15 @@ def test_alerts_per_user_day_and_coverage(spark):
     cov = {(str(r.day), r.is_high): (r.readings, r.from_model, r.model_share)
            for r in enrich.advice_coverage(advice).collect()}
     assert cov == {("2024-03-09", True): (2, 0, 0.0), ("2024-03-09", False): (1, 1, 1.0)}
+
+
+def test_alerts_without_change_id_are_kept_apart_and_sent_once(spark, scratch):
+    alerts = spark.createDataFrame(
+        [(None, "u1", 190, "s", "m1"), (None, "u2", 200, "s", "m2"), (None, "u2", 200, "s", "m2"),
+         ("c1", "u3", 181, "s", "m3")],
+        "change_id string, user_id string, heart_rate int, subject string, message string")
+    path = f"{scratch}/outbox"
+    append_alerts(alerts, path)
+    append_alerts(alerts, path)
+    got = sorted((r.change_id or "", r.message) for r in read_outbox(spark, path).collect())
+    assert got == [("", "m1"), ("", "m2"), ("c1", "m3")]
