@@ -22,6 +22,29 @@ FROM current_workouts
 GROUP BY CAST(timestamp AS DATE)
 """
 
+# Reference SQL: per activity, readings, high readings (180 or more), their
+# share and the mean heart rate over live workouts with a reading.
+HIGH_HEART_RATE_SHARE_SQL = "WITH current_workouts AS (" + CURRENT_WORKOUTS_SQL + """)
+SELECT activity, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE heart_rate >= 180) AS BIGINT) AS high,
+       count(*) FILTER (WHERE heart_rate >= 180) / count(*) AS high_share,
+       avg(heart_rate) AS avg_heart_rate
+FROM current_workouts
+WHERE heart_rate IS NOT NULL
+GROUP BY activity
+"""
+
+# Reference SQL: each activity's share of the live workouts of its week
+# (weeks start on Monday).
+WEEKLY_ACTIVITY_MIX_SQL = "WITH current_workouts AS (" + CURRENT_WORKOUTS_SQL + """),
+counted AS (
+    SELECT CAST(date_trunc('week', timestamp) AS DATE) AS week, activity, count(*) AS workouts
+    FROM current_workouts GROUP BY 1, 2)
+SELECT week, activity, CAST(workouts AS BIGINT) AS workouts,
+       workouts / sum(workouts) OVER (PARTITION BY week) AS share
+FROM counted
+"""
+
 # Reference SQL: per user, active days and the longest run of consecutive
 # days with a live workout (latest run on ties).
 WORKOUT_STREAKS_SQL = "WITH current_workouts AS (" + CURRENT_WORKOUTS_SQL + """),
