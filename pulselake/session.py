@@ -17,13 +17,19 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs rely on (adaptive execution, skew joins,
-    dynamic partition overwrite for idempotent re-writes)."""
+    """Apply the settings the jobs rely on: adaptive execution with skew-join
+    splitting and partitions coalesced to about 256 MB, scan splits of the
+    same size, dynamic partition overwrite for idempotent re-writes, and
+    RocksDB for streaming state."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     return spark
