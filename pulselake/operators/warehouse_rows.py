@@ -130,7 +130,13 @@ def staged_text_rows(staged_files: DataFrame, feed_rows: DataFrame) -> DataFrame
 
 def history_join(text_rows: DataFrame) -> DataFrame:
     """Every workout change row paired with every user change row of the same
-    user id. One ``user_id`` column; other user columns get a ``user_`` prefix."""
+    user id. One ``user_id`` column; other user columns get a ``user_`` prefix.
+
+    Both sides come from the same change rows, which are written once as a
+    reliable checkpoint so the staging area and the feed are read once.
+    """
+    checkpoint_root(text_rows.sparkSession)
+    text_rows = text_rows.checkpoint(eager=True)
     a = F.col("attrs")
     workouts = text_rows.filter(F.col("table_name") == "workout_log").select(
         *[a[c].alias(c) for c in WORKOUT_TEXT_COLUMNS])

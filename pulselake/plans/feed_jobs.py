@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulselake.operators import changes, state
 from pulselake.plans import inputs
+from pulselake.session import checkpoint_root
 from pulselake.sources.change_feed import load_batches, read_change_feed
 
 # Reference SQL (DuckDB, raw tables as views under their names) stating what
@@ -126,6 +127,16 @@ SELECT event_id, image, e.key AS attribute, map_keys(e.value)[-1] AS tag,
 FROM entries
 """
 
+# Every workout change row paired with every user change row of the same
+# user id, as the history-mode load pairs them.
+JOIN_WORKOUTS_USERS_SQL = FEED_CHANGE_ROWS_SQL + """
+SELECT w.attrs['user_id'] AS user_id,
+       w.change_id AS workout_change_id, w.event_type AS workout_event_type, w.attrs AS workout_attrs,
+       u.change_id AS user_change_id, u.event_type AS user_event_type, u.attrs AS user_attrs
+FROM unwrapped w JOIN unwrapped u ON w.attrs['user_id'] = u.attrs['user_id']
+WHERE w.table_name = 'workout_log' AND u.table_name = 'users'
+"""
+
 # Flat change rows of the whole feed, and the insert, modify and remove
 # branches and change times taken from them.
 FLATTEN_CHANGES_SQL = FEED_CHANGE_ROWS_SQL + """
@@ -350,8 +361,10 @@ def workout_change_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def join_workouts_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every workout change row paired with every user change row of the
-    same user id (history mode)."""
-    rows = inputs.change_rows(spark, base_dir)
+    same user id (history mode). Both sides come from one checkpoint of the
+    change rows, so the feed is read and de-duplicated once."""
+    checkpoint_root(spark)
+    rows = inputs.change_rows(spark, base_dir).checkpoint(eager=True)
     uid = F.col("attrs")["user_id"]
     w = rows.filter(F.col("table_name") == "workout_log").select(
         uid.alias("user_id"), F.col("change_id").alias("workout_change_id"),
