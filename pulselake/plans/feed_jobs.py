@@ -60,6 +60,21 @@ SELECT batch_id, position, rec.eventID AS event_id,
 FROM feed_records
 """
 
+# Every record of every distinct delivery, fields as given.
+READ_CHANGE_FEED_SQL = """
+WITH deliveries AS (SELECT DISTINCT ON (batch_id) * FROM change_batches),
+feed_records AS (
+    SELECT batch_id, delivered_at, CAST(generate_subscripts(records, 1) - 1 AS INTEGER) AS position,
+           unnest(records) AS r
+    FROM deliveries)
+SELECT batch_id, position, timezone('UTC', delivered_at) AS delivered_at, r.eventID AS event_id,
+       r.eventName AS event_name, r.eventSourceARN AS event_source,
+       r.dynamodb.ApproximateCreationDateTime AS created_epoch,
+       r.dynamodb.SequenceNumber AS sequence_number,
+       r.dynamodb.NewImage AS new_image, r.dynamodb.OldImage AS old_image
+FROM feed_records
+"""
+
 # Change rows of the feed: the first delivery of each event id, valid records
 # only, each image as a row of plain attribute values.
 FEED_CHANGE_ROWS_SQL = r"""
@@ -188,6 +203,26 @@ FROM last_rows
 WHERE event_type = 'INSERT'
 """
 
+# Each live key's latest change row, for workouts by (user id, timestamp) and
+# for users by user id.
+CURRENT_STATE_SQL = FEED_CHANGE_ROWS_SQL + """,
+keyed AS (
+    SELECT *, attrs['user_id'] AS user_id,
+           CASE WHEN table_name = 'workout_log' THEN attrs['timestamp'] END AS item_timestamp
+    FROM unwrapped
+    WHERE (table_name = 'workout_log' AND attrs['user_id'] IS NOT NULL
+           AND attrs['timestamp'] IS NOT NULL)
+       OR (table_name = 'users' AND attrs['user_id'] IS NOT NULL)),
+last_rows AS (
+    SELECT * FROM keyed
+    QUALIFY row_number() OVER (
+        PARTITION BY table_name, user_id, item_timestamp
+        ORDER BY seq_num DESC NULLS LAST, event_rank DESC, change_id DESC NULLS LAST) = 1)
+SELECT table_name, user_id, item_timestamp, change_id, sequence_number, attrs
+FROM last_rows
+WHERE event_type = 'INSERT'
+"""
+
 # Live user profiles, replayed the same way per user id.
 CURRENT_USERS_SQL = FEED_CHANGE_ROWS_SQL + r""",
 keyed AS (

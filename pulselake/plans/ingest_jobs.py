@@ -12,6 +12,13 @@ from pulselake.session import checkpoint_root, workspace
 # some of these jobs return; tests compare the jobs with it. Form numbers are
 # an optional sign and ASCII digits after trimming ASCII white space.
 
+# Every post as received.
+READ_SUBMISSIONS_SQL = """
+SELECT submission_id, user_id, username, activity_type, acticity_type, duration, calories,
+       heart_rate, received_at
+FROM workout_submissions
+"""
+
 # Submission ids seen in more than one row, and whether all those rows match.
 DUPLICATE_SUBMISSIONS_SQL = """
 WITH copies AS (

@@ -16,6 +16,41 @@ from pulselake.sources.staging import read_staged, read_staging, write_staging
 from pulselake.sources.tables import table_path
 
 
+# Reference SQL (DuckDB, raw tables as views under their names): the legacy
+# all-text snapshot typed ('nan', 'None' and '' as null), each distinct row once.
+CLEAN_SNAPSHOT_SQL = r"""
+WITH nulled AS (
+    SELECT CASE WHEN user_id IN ('nan', 'None', '') THEN NULL ELSE user_id END AS user_id,
+           CASE WHEN timestamp IN ('nan', 'None', '') THEN NULL ELSE timestamp END AS ts,
+           CASE WHEN username IN ('nan', 'None', '') THEN NULL ELSE username END AS username,
+           CASE WHEN activity IN ('nan', 'None', '') THEN NULL ELSE activity END AS activity,
+           CASE WHEN duration IN ('nan', 'None', '') THEN NULL ELSE duration END AS duration,
+           CASE WHEN calories IN ('nan', 'None', '') THEN NULL ELSE calories END AS calories,
+           CASE WHEN heart_rate IN ('nan', 'None', '') THEN NULL ELSE heart_rate END AS heart_rate,
+           CASE WHEN ai_summary IN ('nan', 'None', '') THEN NULL ELSE ai_summary END AS ai_summary,
+           CASE WHEN EventType IN ('nan', 'None', '') THEN NULL ELSE EventType END AS event_type,
+           CASE WHEN created_at IN ('nan', 'None', '') THEN NULL ELSE created_at END AS created_at,
+           CASE WHEN EventId IN ('nan', 'None', '') THEN NULL ELSE EventId END AS event_id
+    FROM warehouse_rows)
+SELECT DISTINCT user_id,
+       CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+            THEN TRY_CAST(ts AS TIMESTAMP) END AS timestamp,
+       username, activity,
+       CASE WHEN regexp_full_match(duration, '-?[0-9]+') THEN TRY_CAST(duration AS INTEGER) END
+           AS duration,
+       CASE WHEN regexp_full_match(calories, '-?[0-9]+') THEN TRY_CAST(calories AS INTEGER) END
+           AS calories,
+       CASE WHEN regexp_full_match(heart_rate, '-?[0-9]+') THEN TRY_CAST(heart_rate AS INTEGER) END
+           AS heart_rate,
+       ai_summary, event_type,
+       CASE WHEN regexp_full_match(created_at, '-?[0-9]+(\.[0-9]+)?')
+            THEN make_timestamp(CAST(TRY_CAST(created_at AS DECIMAL(20, 6)) * 1000000 AS BIGINT)) END
+           AS created_at,
+       event_id
+FROM nulled
+"""
+
+
 def read_staging_job(spark: SparkSession, base_dir: str, table: str = "workout_log") -> DataFrame:
     rows = read_staging(inputs.staged_files(spark, base_dir), table=table)
     return rows.select("path", "row_number", "event_folder", "attrs")
