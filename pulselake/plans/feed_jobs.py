@@ -92,6 +92,7 @@ valid AS (
            split_part(rec.eventSourceARN, '/', 2) AS table_name,
            make_timestamp(CAST(rec.dynamodb.ApproximateCreationDateTime * 1000000 AS BIGINT))
                AS created_at,
+           rec.dynamodb.ApproximateCreationDateTime AS created_epoch,
            rec.dynamodb.SequenceNumber AS sequence_number,
            TRY_CAST(rec.dynamodb.SequenceNumber AS DECIMAL(38, 0)) AS seq_num,
            rec.dynamodb.NewImage AS new_image, rec.dynamodb.OldImage AS old_image
@@ -108,18 +109,18 @@ valid AS (
                    AND TRY_CAST(map_values(rec.dynamodb.NewImage['heart_rate'])[-1] AS INTEGER) IS NOT NULL,
                    false))),
 change_rows AS (
-    SELECT change_id, table_name, event_name, created_at, sequence_number, seq_num,
+    SELECT change_id, table_name, event_name, created_at, created_epoch, sequence_number, seq_num,
            1 AS event_rank, 'INSERT' AS event_type,
            new_image AS image
     FROM valid WHERE event_name IN ('INSERT', 'MODIFY')
     UNION ALL
-    SELECT change_id, table_name, event_name, created_at, sequence_number, seq_num,
+    SELECT change_id, table_name, event_name, created_at, created_epoch, sequence_number, seq_num,
            0 AS event_rank, 'REMOVE' AS event_type,
            old_image AS image
     FROM valid WHERE event_name IN ('MODIFY', 'REMOVE')),
 unwrapped AS (
-    SELECT change_id, table_name, event_name, created_at, sequence_number, seq_num, event_rank,
-           event_type,
+    SELECT change_id, table_name, event_name, created_at, created_epoch, sequence_number, seq_num,
+           event_rank, event_type,
            map_from_entries(list_transform(map_entries(image), lambda e: struct_pack(
                k := e.key,
                v := CASE WHEN map_keys(e.value)[-1] = 'NULL' THEN NULL
@@ -142,6 +143,14 @@ SELECT event_id, image, e.key AS attribute, map_keys(e.value)[-1] AS tag,
 FROM entries
 """
 
+# Change rows as text for staging: the change time as decimal text and the
+# attributes as a JSON object.
+STRINGIFY_ROWS_SQL = FEED_CHANGE_ROWS_SQL + """
+SELECT change_id, table_name, event_type, CAST(created_epoch AS VARCHAR) AS created_text,
+       CAST(to_json(attrs) AS VARCHAR) AS attrs_json
+FROM unwrapped
+"""
+
 # Every workout change row paired with every user change row of the same
 # user id, as the history-mode load pairs them.
 JOIN_WORKOUTS_USERS_SQL = FEED_CHANGE_ROWS_SQL + """

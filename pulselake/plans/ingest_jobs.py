@@ -19,6 +19,18 @@ SELECT submission_id, user_id, username, activity_type, acticity_type, duration,
 FROM workout_submissions
 """
 
+# Receipt time of each distinct post, and as ISO text (fraction only when
+# not zero).
+STAMP_INGEST_TIME_SQL = """
+WITH posts AS (SELECT DISTINCT ON (submission_id) * FROM workout_submissions)
+SELECT submission_id, received_at AS timestamp,
+       strftime(received_at, '%Y-%m-%dT%H:%M:%S')
+           || CASE WHEN microsecond(received_at) % 1000000 <> 0
+                   THEN '.' || lpad(CAST(microsecond(received_at) % 1000000 AS VARCHAR), 6, '0')
+                   ELSE '' END AS timestamp_text
+FROM posts
+"""
+
 # Submission ids seen in more than one row, and whether all those rows match.
 DUPLICATE_SUBMISSIONS_SQL = """
 WITH copies AS (
