@@ -40,7 +40,7 @@ class Words(NamedTuple):
 def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES
                 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(bytes, offsets) of consecutive rows; a null counts as an empty text."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     _, offsets, data = texts.buffers()
