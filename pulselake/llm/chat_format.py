@@ -22,7 +22,7 @@ MARKS = {"user": ("[INST]", "[/INST]"), "system": ("<<SYS>>", "<</SYS>>"),
 OTHER = ("[TURN]", "[/TURN]")
 ROLES = {opening: role for role, (opening, _) in MARKS.items()}
 CONTROL = "|".join(re.escape(mark) for pair in (*MARKS.values(), OTHER) for mark in pair)
-TOKEN = re.compile(rf"(?<!\\)(?:{CONTROL})")
+TOKEN = re.compile(CONTROL)
 ESCAPED = re.compile(rf"\\(\\*(?:{CONTROL}))")
 UNSAFE = re.compile(rf"\\*(?:{CONTROL})")
 
@@ -30,11 +30,11 @@ Turn = tuple[str, str]
 
 
 def escape(text: str) -> str:
-    return UNSAFE.sub(lambda m: "\\" + m[0], text)
+    return UNSAFE.sub(lambda m: "\\" + m[0], text) if TOKEN.search(text) else text
 
 
 def unescape(text: str) -> str:
-    return ESCAPED.sub(r"\1", text)
+    return ESCAPED.sub(r"\1", text) if "\\" in text else text
 
 
 def render(role: str, text: str) -> str:
@@ -45,7 +45,7 @@ def render(role: str, text: str) -> str:
 def parse(formatted: str) -> list[tuple[str, str, int, int]] | None:
     """(role, text, start, end) of every turn, or null for what no turns render to."""
     turns, at = [], 0
-    tokens = list(TOKEN.finditer(formatted))
+    tokens = [m for m in TOKEN.finditer(formatted) if formatted[max(m.start() - 1, 0)] != "\\"]
     for opening, closing in zip(tokens[::2], tokens[1::2]):
         role = ROLES.get(opening[0])
         start, end = opening.end() + 1, closing.start() - 1

@@ -12,6 +12,7 @@ bands of those steps and verifies each pair by its whole fingerprint.
 from __future__ import annotations
 
 import functools
+import hashlib
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,10 @@ LIKENESS = 0.8
 PERIOD = 256
 SEED = 20
 
+#: Fingerprints kept per worker by digest of the text, so that copies are walked once.
+KEPT = 1 << 15
+_known: dict[bytes, str] = {}
+
 
 @functools.cache
 def next_states() -> list[bytes]:
@@ -102,7 +107,16 @@ def compare(one: str, other: str) -> float:
 @F.arrow_udf(T.StringType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """Fingerprint of each whole text; a null text counts as empty."""
-    return pa.array([fingerprint_text(text.as_py()) for text in texts], pa.string())
+    out = []
+    for value in texts:
+        text = value.as_py() or ""
+        key = hashlib.sha256(text.encode()).digest()
+        if key not in _known:
+            if len(_known) >= KEPT:
+                _known.clear()
+            _known[key] = fingerprint_text(text)
+        out.append(_known[key])
+    return pa.array(out, pa.string())
 
 
 @F.arrow_udf(T.DoubleType())

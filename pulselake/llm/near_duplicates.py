@@ -11,9 +11,10 @@ are full are never made, so long texts cost little more than hashing them.
 
 Signatures are banded, and pairs that share a band are verified on the full
 multisets. Copies of one multiset are a single node. A bucket first compares
-its members with its least one only; members that this leaves outside the
-bucket's group are then compared with all the others, so no link is lost and
-a large group of copies never meets pair by pair.
+its members with a few leaders, mostly the same ones in all buckets of a group;
+members that are then still outside the bucket's largest class are compared
+with those of all its other classes. So no class is split, and near copies
+that a leader joins never meet pair by pair.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ BANDS = 24
 BAND_ROWS = 4
 COMPONENTS = BANDS * BAND_ROWS
 
+#: Leaders that a bucket's members are compared with before its classes meet in full.
+LEADERS = 4
+
 HASH_BITS = np.uint64(48)
 SIGNATURE = T.StructType([T.StructField("bag", T.ArrayType(T.LongType())),
                           T.StructField("bands", T.ArrayType(T.LongType()))])
@@ -186,23 +190,28 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = signed.groupBy("bag").agg(F.min("id").alias("node"),
                                       F.first("bands").alias("bands")).checkpoint()
     members = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = (members.groupBy("band").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n"))
-               .where("n > 1").select("band", "a").checkpoint())
+    leaders = [F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(LEADERS)]
+    buckets = (members.groupBy("band").agg(F.array(*leaders).alias("leaders"), F.count(F.lit(1)).alias("n"))
+               .where("n > 1").select("band", "leaders").checkpoint())
     shared = members.join(buckets, "band").checkpoint()
     crowd = shared.select(F.col("node").alias("id")).distinct()
     bags = (rows.join(crowd, "id").select(F.col("id").alias("node"), multiset("text").alias("items"))
             .dropDuplicates(["node"]).checkpoint())
-    pairs = shared.where("node != a").select("a", F.col("node").alias("b")).distinct()
-    links = _similar(pairs, bags, similarity)
+    pairs = (shared.select("node", F.explode("leaders").alias("leader")).where("node != leader")
+             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")))
+    links = _similar(pairs.distinct(), bags, similarity)
     groups = connected_components(links, "a", "b").checkpoint()
-
     named = (shared.join(groups, "node", "left")
-             .select("band", "a", "node", F.coalesce("component", "node").alias("part")))
-    leader = named.where("node = a").select("band", F.col("part").alias("main")).checkpoint()
-    named = named.join(leader, "band").checkpoint()
+             .select("band", "node", F.coalesce("component", "node").alias("part")).checkpoint())
+
+    sizes = named.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = (sizes.groupBy("band").agg(F.max_by("part", "n").alias("main"),
+                                         F.count(F.lit(1)).alias("parts"))
+               .where("parts > 1").select("band", "main").checkpoint())
+    named = named.join(largest, "band").checkpoint()
     apart = named.where("part != main").select("band", F.col("node").alias("b"),
                                                F.col("part").alias("b_part"))
-    rest = (apart.join(named.where("node != a").select("band", "node", "part"), "band")
+    rest = (apart.join(named.select("band", "node", "part"), "band")
             .where("part != b_part")
             .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
     links = links.unionByName(_similar(rest, bags, similarity))
