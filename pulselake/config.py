@@ -28,15 +28,13 @@ USER_ID_HEX_DIGITS = 8
 # Advice prompts. Each has four slots, filled in order with activity,
 # duration, calories and heart rate.
 HIGH_PROMPT = (
-    "Act as a health and fitness advisor. The user just did {} for {} minutes, {} calories, "
-    "and their heart rate spiked to a dangerously high {} BPM. Write a short, urgent "
-    "1-sentence warning advising them to cool down, hydrate, and seek medical attention if "
-    "they feel unwell. Do not congratulate them."
+    "Workout log entry: activity {}, {} minutes, {} kcal, average pulse {} (above the safe limit). "
+    "Answer with one brief and urgent sentence of warning: stop and cool down, drink water, get "
+    "medical help. Leave out any praise."
 )
 NORMAL_PROMPT = (
-    "Act as a health and fitness advisor. The user just did {} for {} minutes, {} calories "
-    "with a heart rate of {} BPM. Write a short, encouraging 1-sentence summary advising them "
-    "to cool down and hydrate."
+    "Workout log entry: activity {}, {} minutes, {} kcal, average pulse {}. Sum it up in one brief "
+    "and encouraging sentence that reminds the athlete to cool down and to drink."
 )
 
 # Request settings of the text model.
@@ -52,7 +50,7 @@ HIGH_FALLBACK = (
 )
 
 # Alert subject and message; the message slots are user id and heart rate.
-ALERT_SUBJECT = "Fitness Tracker Health Alert"
+ALERT_SUBJECT = "Heart rate above the safe limit"
 ALERT_MESSAGE = "\U0001F6A8 WARNING: User {} just logged a dangerously high heart rate of {} BPM!"
 
 # Text the legacy staging job wrote for missing values.

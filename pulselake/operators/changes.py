@@ -39,11 +39,11 @@ def route_changes(records: DataFrame) -> DataFrame:
     return records.withColumn("branch", branch)
 
 
-def record_key() -> Column:
+def record_key(event_id: str = "event_id") -> Column:
     """Identity of a record across deliveries: its event id, or for records
     without one, their delivery and position (so a repeated delivery of the
     same batch still counts once)."""
-    return F.coalesce(F.col("event_id"),
+    return F.coalesce(F.col(event_id),
                       F.concat_ws("#", F.lit("~"), F.col("batch_id"), F.col("position")))
 
 

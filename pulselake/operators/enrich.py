@@ -8,7 +8,7 @@ per risk class), and the dangerous ones raise an alert.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,8 +62,10 @@ def build_prompts(classified: DataFrame, high_template: str = config.HIGH_PROMPT
 def advice_requests(prompts: DataFrame, high_only: bool = False,
                     protocol_version: str = config.MODEL_PROTOCOL_VERSION,
                     max_tokens: int = config.MODEL_MAX_TOKENS,
-                    temperature: float = config.MODEL_TEMPERATURE) -> DataFrame:
-    """JSON request body per reading: one user message holding the prompt."""
+                    temperature: float = config.MODEL_TEMPERATURE,
+                    keep_risk: bool = False) -> DataFrame:
+    """JSON request body per reading: one user message holding the prompt.
+    ``keep_risk`` adds the reading's ``is_high`` for the caller of the model."""
     if high_only:
         prompts = prompts.filter("is_high")
     body = F.to_json(F.struct(
@@ -72,18 +74,25 @@ def advice_requests(prompts: DataFrame, high_only: bool = False,
         F.lit(temperature).alias("temperature"),
         F.array(F.struct(F.lit("user").alias("role"), F.col("prompt").alias("content")))
         .alias("messages")))
-    return prompts.select("change_id", body.alias("body"))
+    return prompts.select("change_id", body.alias("body"), *["is_high"] * keep_risk)
 
 
+# A reply must be one JSON document, so it is read as the only item of a list:
+# anything behind the document makes that list invalid or longer.
 _REPLY = T.StructType([T.StructField("content", T.ArrayType(
     T.StructType([T.StructField("text", T.StringType())])))])
 
 
+def _reply(body: str) -> Column:
+    items = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(_REPLY))
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
 def parse_advice(replies: DataFrame) -> DataFrame:
     """Advice text of each distinct reply: the first content item's text with
     surrounding white space removed; null for broken or empty replies."""
     replies = replies.dropDuplicates(["reply_id"])
-    parsed = F.from_json("body", _REPLY)
+    parsed = _reply("body")
     first = F.try_element_at(parsed["content"], F.lit(1))
     advice = strip_unicode(first["text"])
     return (replies.select("reply_id", "event_id", "attempt", "status_code",
@@ -123,7 +132,7 @@ def attach_generated_advice(classified: DataFrame, generated: DataFrame,
     """Advice per reading from replies of the batch-inference job (change_id,
     response, error): the reply's first content text, or the fallback of the
     reading's risk class when the call failed or the reply is unusable."""
-    parsed = F.from_json("response", _REPLY)
+    parsed = _reply("response")
     text = strip_unicode(F.try_element_at(parsed["content"], F.lit(1))["text"])
     replies = generated.select("change_id", F.nullif(text, F.lit("")).alias("advice"))
     df = classified.select("change_id", "is_high").join(replies, "change_id", "left")

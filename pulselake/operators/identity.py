@@ -1,16 +1,10 @@
 """Linking generated user ids that belong to one person.
 
 Posts with a blank id get a new generated id each time, so one person can
-own many ids. Ids are linked through normalised usernames: the graph has a
-node per user id and per normalised name, an edge per (id, name) pair, and
-each connected component is one person, named by its least id.
-
-Components are found by alternating min-label propagation over the
-bipartite graph: names take the least label of their ids, ids the least
-label of their names, until nothing changes. Every step is a join plus a
-grouped ``min``, combined map-side, so a name shared by a third of all ids
-(a kiosk account) is reduced in parallel; adaptive skew-join handling splits
-its edges. Lineage is cut with a reliable checkpoint every round.
+own many ids. Ids that share a normalised username are linked, and each
+connected component is one person, named by its least id. Every id is linked
+to the least id of each of its names, so a name shared by very many ids adds
+one edge per id.
 """
 
 from __future__ import annotations
@@ -21,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from pulselake.operators.components import connected_components
 from pulselake.session import checkpoint_root
 
 
@@ -30,36 +25,21 @@ def normalise_name(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else s.strip().casefold())
 
 
-def connected_ids(edges: DataFrame, ids: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Least id per component of the bipartite (user_id, name) graph.
+def merge_generated_user_ids(accepted: DataFrame) -> DataFrame:
+    """Per distinct user id: its component's least id and the component size.
 
-    ``edges`` has (user_id, name); ``ids`` has every user_id once.
-    Returns (user_id, canonical_id).
+    Aggregates are written before they are joined back, which lets adaptive
+    execution split a name or a component that holds very many ids.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.dropDuplicates(["user_id", "name"]).checkpoint(eager=True)
-    labels = ids.select("user_id", F.col("user_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        name_labels = (edges.join(labels, "user_id")
-                       .groupBy("name").agg(F.min("label").alias("name_label")))
-        offered = (edges.join(name_labels, "name")
-                   .groupBy("user_id").agg(F.min("name_label").alias("offer")))
-        updated = (labels.join(offered, "user_id", "left")
-                   .select("user_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed")))
-        updated = updated.checkpoint(eager=True)
-        if updated.filter("changed").limit(1).count() == 0:
-            return updated.select("user_id", F.col("label").alias("canonical_id"))
-        labels = updated.select("user_id", "label")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
-
-def merge_generated_user_ids(accepted: DataFrame) -> DataFrame:
-    """Per distinct user id: its component's least id and the component size."""
-    named = accepted.select("user_id", normalise_name("username").alias("name"))
-    ids = named.select("user_id").distinct()
-    edges = named.filter(F.col("name").isNotNull() & (F.col("name") != ""))
-    canon = connected_ids(edges, ids)
-    sizes = canon.groupBy("canonical_id").agg(F.count(F.lit(1)).alias("component_size"))
+    checkpoint_root(accepted.sparkSession)
+    named = (accepted.select("user_id", normalise_name("username").alias("name"))
+             .distinct().checkpoint())
+    linked = named.filter(F.col("name").isNotNull() & (F.col("name") != ""))
+    least = linked.groupBy("name").agg(F.min("user_id").alias("least")).checkpoint()
+    people = connected_components(linked.join(least, "name"), "user_id", "least")
+    canon = (named.select("user_id").distinct()
+             .join(people.withColumnRenamed("node", "user_id"), "user_id", "left")
+             .select("user_id", F.coalesce("component", "user_id").alias("canonical_id"))
+             .checkpoint())
+    sizes = canon.groupBy("canonical_id").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     return canon.join(sizes, "canonical_id").select("user_id", "canonical_id", "component_size")

@@ -5,8 +5,8 @@ each task builds one client and sends its batch's requests, so concurrency
 is bounded by the number of partitions. Every request yields one row with the
 reply body or the error, and the number of attempts made.
 
-A client is any object with ``invoke(body: str) -> str`` returning the JSON
-reply. ``client_factory`` must be importable on the executors. Without one,
+A client is any object with ``invoke(body: str, is_high: bool) -> str``
+returning the JSON reply. ``client_factory`` must be importable on the executors. Without one,
 the offline :class:`RuleBasedAdvisor` answers, so the job runs where no model
 service is reachable.
 """
@@ -35,26 +35,24 @@ RESULT_SCHEMA = T.StructType([
 
 class RuleBasedAdvisor:
     """Offline stand-in for a model: answers in the reply format with the
-    fallback sentence of the request's risk class."""
+    fallback sentence of the reading's risk class."""
 
     def __init__(self, high_text: str = config.HIGH_FALLBACK,
                  normal_text: str = config.NORMAL_FALLBACK):
         self.high_text = high_text
         self.normal_text = normal_text
 
-    def invoke(self, body: str) -> str:
-        request = json.loads(body)
-        prompt = request["messages"][0]["content"]
-        text = self.high_text if "dangerously high" in prompt else self.normal_text
+    def invoke(self, body: str, is_high: bool) -> str:
+        text = self.high_text if is_high else self.normal_text
         return json.dumps({"type": "message", "role": "assistant",
                            "content": [{"type": "text", "text": text}]})
 
 
-def _call(client, body: str, retries: int) -> tuple[str | None, str | None, int]:
+def _call(client, body: str, is_high: bool, retries: int) -> tuple[str | None, str | None, int]:
     error = None
     for attempt in range(1, retries + 2):
         try:
-            return client.invoke(body), None, attempt
+            return client.invoke(body, is_high), None, attempt
         except Exception as exc:  # the reply of a failed call is its error text
             error = f"{type(exc).__name__}: {exc}"
     return None, error, retries + 1
@@ -63,7 +61,7 @@ def _call(client, body: str, retries: int) -> tuple[str | None, str | None, int]
 def generate_advice(requests: DataFrame,
                     client_factory: Callable[[], object] = RuleBasedAdvisor,
                     retries: int = 1) -> DataFrame:
-    """One reply (or error) per request row of (change_id, body)."""
+    """One reply (or error) per request row of (change_id, body, is_high)."""
     # Ship this module's own code with the tasks, so the default advisor runs
     # on executors where the package is not installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,7 +69,8 @@ def generate_advice(requests: DataFrame,
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         for pdf in batches:
-            out = [_call(client, b, retries) for b in pdf["body"]]
+            out = [_call(client, body, bool(high), retries)
+                   for body, high in zip(pdf["body"], pdf["is_high"])]
             yield pd.DataFrame({
                 "change_id": pdf["change_id"],
                 "request": pdf["body"],
@@ -80,4 +79,4 @@ def generate_advice(requests: DataFrame,
                 "attempts": [o[2] for o in out],
             })
 
-    return requests.select("change_id", "body").mapInPandas(run, RESULT_SCHEMA)
+    return requests.select("change_id", "body", "is_high").mapInPandas(run, RESULT_SCHEMA)

@@ -45,8 +45,10 @@ def max_durations(warehouse: DataFrame,
 
 def heart_rate_trend(warehouse: DataFrame, period: str = "day") -> DataFrame:
     """Mean heart rate per user and period, and the change from the user's
-    latest earlier period with readings."""
-    start = F.date_trunc(period, F.col("timestamp")).cast("timestamp_ntz")
+    latest earlier period with readings. A period is a day, week, month,
+    quarter or year, whatever the session's time zone."""
+    day = F.to_date("timestamp")
+    start = (day if period == "day" else F.trunc(day, period)).cast("timestamp_ntz")
     per = (warehouse.filter(F.col("heart_rate").isNotNull())
            .groupBy("user_id", start.alias("period"))
            .agg(F.count(F.lit(1)).alias("readings"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulselake.operators import changes, state
 from pulselake.plans import inputs
-from pulselake.session import checkpoint_root
+from pulselake.session import checkpoint_root, workspace
 from pulselake.sources.change_feed import load_batches, read_change_feed
 
 # Reference SQL (DuckDB, raw tables as views under their names) stating what
@@ -344,7 +344,10 @@ def unwrap_image_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def change_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.change_rejects(inputs.prepared(spark, base_dir))
+    """Write the rejects to a table of their own and return what it holds."""
+    path = workspace(spark, "change-rejects")
+    changes.change_rejects(inputs.prepared(spark, base_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def flatten_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:

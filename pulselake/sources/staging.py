@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterable
 
 import pandas as pd
@@ -40,6 +41,8 @@ _RECORDS = T.ArrayType(T.ArrayType(T.StringType()))
 def _csv_records(bodies: pd.Series) -> pd.Series:
     """All CSV records of each body: comma separated, double-quote quoting
     with doubled quotes inside, line breaks allowed inside quotes."""
+    csv.field_size_limit(sys.maxsize)
+
     def parse(body: str | None):
         if body is None:
             return None

@@ -12,6 +12,7 @@ from conftest import batches, record, tagged
 
 from pulselake import config
 from pulselake.operators import changes, enrich
+from pulselake.operators.inference import generate_advice
 from pulselake.sources.outbox import append_alerts, read_outbox
 
 T0 = dt.datetime(2024, 3, 1, 12)
@@ -120,3 +121,30 @@ def test_alerts_without_change_id_are_kept_apart_and_sent_once(spark, scratch):
     append_alerts(alerts, path)
     got = sorted((r.change_id or "", r.message) for r in read_outbox(spark, path).collect())
     assert got == [("", "m1"), ("", "m2"), ("c1", "m3")]
+
+
+def test_reply_with_text_behind_the_document_is_broken(spark):
+    good = json.dumps({"content": [{"text": "Hi"}]})
+    replies = spark.createDataFrame(
+        [(str(k), "h", 1, 200, body, T0) for k, body in enumerate([good, good + " oops", good + "," + good])],
+        "reply_id string, event_id string, attempt int, status_code int, body string, "
+        "replied_at timestamp")
+    assert {r.reply_id: r.advice for r in enrich.parse_advice(replies).collect()} == {
+        "0": "Hi", "1": None, "2": None}
+
+
+def test_advice_follows_the_risk_class_and_keeps_errors(spark):
+    prompts = enrich.build_prompts(_classified(spark), high_template="{} {} {} {}")
+    requests = enrich.advice_requests(prompts, keep_risk=True)
+    texts = {r.change_id: json.loads(r.response)["content"][0]["text"]
+             for r in generate_advice(requests).collect()}
+    high = {r.change_id for r in prompts.collect() if r.is_high}
+    assert texts == {i: config.HIGH_FALLBACK if i in high else config.NORMAL_FALLBACK for i in texts}
+
+    class Broken:
+        def invoke(self, body, is_high):
+            raise TimeoutError("late")
+
+    assert {(r.response, r.error, r.attempts)
+            for r in generate_advice(requests, Broken, retries=2).collect()} == {
+                (None, "TimeoutError: late", 3)}

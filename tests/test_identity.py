@@ -40,3 +40,9 @@ def test_components_match_union_find(spark):
     got = {r.user_id: (r.canonical_id, r.component_size)
            for r in merge_generated_user_ids(spark.createDataFrame(pairs, schema)).collect()}
     assert got == _union_find(pairs)
+
+
+def test_long_chain_is_one_person(spark):
+    pairs = [(f"USER-{k:04d}", f"name {k + step}") for k in range(400) for step in (0, 1)]
+    got = merge_generated_user_ids(spark.createDataFrame(pairs, "user_id string, username string"))
+    assert {(r.canonical_id, r.component_size) for r in got.collect()} == {("USER-0000", 400)}

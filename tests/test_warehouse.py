@@ -90,3 +90,9 @@ def test_compaction_keeps_rows(spark, scratch):
     back = spark.read.parquet(path)
     assert len(back.inputFiles()) <= 3
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_long_field_is_read_whole(spark):
+    body = "user_id,username\nu1," + "x" * 200_000 + "\n"
+    files = spark.createDataFrame([("staging/workout_log/insert/a.csv", body)], "path string, body string")
+    assert [len(r.attrs["username"]) for r in read_staging(files).collect()] == [200_000]
