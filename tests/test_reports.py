@@ -137,3 +137,15 @@ def test_streaks_match_plain_count(spark):
     assert got == {"u1": (7, 3, "2024-03-05", "2024-03-07"),
                    "u2": (2, 1, "2024-03-01", "2024-03-01"),
                    "u4": (2, 1, "2024-03-11", "2024-03-11")}
+
+
+def test_heart_rate_periods_ignore_the_session_time_zone(spark):
+    # In this zone the clock skips midnight on that day.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    wh = spark.sql("SELECT 'u' AS user_id, TIMESTAMP_NTZ'2018-11-04 10:00:00' AS timestamp, 150 AS heart_rate")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        found = reports.heart_rate_trend(wh).selectExpr("string(period)").first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == "2018-11-04 00:00:00"
