@@ -11,17 +11,19 @@ are full are never made, so long texts cost little more than hashing them.
 
 Signatures are banded, and pairs that share a band are verified on the full
 multisets. Copies of one multiset are a single node. A bucket first compares
-its members with a few leaders, mostly the same ones in all buckets of a group;
-members that are then still outside the bucket's largest class are compared
-with those of all its other classes. So no class is split, and near copies
-that a leader joins never meet pair by pair.
+its members with two leaders, one of them its most typical member: that whose
+bands are shared most, so the text that the others were made from. Members
+that are then still outside the bucket's largest class meet those of all its
+other classes, and a pair goes on only if parity sketches of the two multisets
+allow it to be similar. A sketch never rules out a similar pair, so no class
+is split, yet dissimilar variants of one text do not turn into pairs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,8 +41,8 @@ BANDS = 24
 BAND_ROWS = 4
 COMPONENTS = BANDS * BAND_ROWS
 
-#: Leaders that a bucket's members are compared with before its classes meet in full.
-LEADERS = 4
+#: 64-bit words of a parity sketch. More tell longer texts apart before they are compared.
+SKETCH_WORDS = 8
 
 HASH_BITS = np.uint64(48)
 SIGNATURE = T.StructType([T.StructField("bag", T.ArrayType(T.LongType())),
@@ -148,20 +150,52 @@ def sign(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(arrays, ["bag", "bands"])
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
+def parity_sketches(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """Per row, one bit per bin of values: whether the bin holds an odd number.
+
+    A value that only one of two rows has flips one bit, so two sketches never
+    differ in more bits than the rows differ in values.
+    """
+    width = 64 * SKETCH_WORDS
+    bins = rows * width + (values % np.uint64(width)).astype(np.int64)
+    odd = np.bincount(bins, minlength=n_rows * width) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+@F.arrow_udf(T.StructType([T.StructField("items", T.ArrayType(T.LongType())),
+                           T.StructField("sketch", T.ArrayType(T.LongType()))]))
 def multiset(texts: pa.Array) -> pa.Array:
-    """Each text's shingles as a set: repeats are numbered and so differ."""
+    """Each text's shingles as a set, where repeats are numbered and so differ,
+    and the parity sketch of that set."""
     values, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    sketches = [np.zeros(0, np.int64)]
     for data, offsets in byte_slices(texts):
         codes = slice_shingles(data, offsets)
         new = np.concatenate([[True], codes[1:] != codes[:-1]])
         at = np.arange(len(codes))
         repeat = at - np.maximum.accumulate(np.where(new, at, 0))
         hashes = codes & ((np.uint64(1) << HASH_BITS) - np.uint64(1))
-        values.append(mix(hashes + repeat.astype(np.uint64) * BASE).view(np.int64))
-        sizes.append(np.bincount((codes >> HASH_BITS).astype(np.int64), minlength=len(offsets) - 1))
+        items, rows = mix(hashes + repeat.astype(np.uint64) * BASE), codes >> HASH_BITS
+        values.append(items.view(np.int64))
+        sizes.append(np.bincount(rows.astype(np.int64), minlength=len(offsets) - 1))
+        sketches.append(parity_sketches(items, rows.astype(np.int64), len(offsets) - 1))
     ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values)))
+    marks = np.arange(len(ends), dtype=np.int32) * SKETCH_WORDS
+    return pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values))),
+         pa.ListArray.from_arrays(pa.array(marks), pa.array(np.concatenate(sketches)))],
+        ["items", "sketch"])
+
+
+def may_be_similar(similarity: float) -> Column:
+    """Whether the sketches of two multisets of known sizes leave them similar enough.
+
+    Sets of a given similarity differ in at most (1 - s) / (1 + s) of their
+    summed sizes.
+    """
+    differing = sum(F.bit_count(F.get("sketch", k).bitwiseXOR(F.get("b_sketch", k)))
+                    for k in range(SKETCH_WORDS))
+    return differing * (1 + similarity) <= (1 - similarity) * (F.col("size") + F.col("b_size")) + 1e-6
 
 
 def _similar(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
@@ -190,14 +224,18 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = signed.groupBy("bag").agg(F.min("id").alias("node"),
                                       F.first("bands").alias("bands")).checkpoint()
     members = nodes.select("node", F.explode("bands").alias("band"))
-    leaders = [F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(LEADERS)]
-    buckets = (members.groupBy("band").agg(F.array(*leaders).alias("leaders"), F.count(F.lit(1)).alias("n"))
-               .where("n > 1").select("band", "leaders").checkpoint())
-    shared = members.join(buckets, "band").checkpoint()
+    buckets = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    # A node has one row per band, so these windows are small.
+    met = F.sum("n").over(Window.partitionBy("node"))
+    shared = members.join(buckets, "band").select("band", "node", met.alias("met")).checkpoint()
+    leaders = (shared.groupBy("band")
+               .agg(F.array(F.max_by("node", F.struct("met", "node")),
+                            F.min_by("node", F.xxhash64("node"))).alias("leaders")).checkpoint())
     crowd = shared.select(F.col("node").alias("id")).distinct()
-    bags = (rows.join(crowd, "id").select(F.col("id").alias("node"), multiset("text").alias("items"))
-            .dropDuplicates(["node"]).checkpoint())
-    pairs = (shared.select("node", F.explode("leaders").alias("leader")).where("node != leader")
+    bags = (rows.join(crowd, "id").select(F.col("id").alias("node"), multiset("text").alias("bag"))
+            .select("node", "bag.*").dropDuplicates(["node"]).checkpoint())
+    pairs = (shared.join(leaders, "band")
+             .select("node", F.explode("leaders").alias("leader")).where("node != leader")
              .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")))
     links = _similar(pairs.distinct(), bags, similarity)
     groups = connected_components(links, "a", "b").checkpoint()
@@ -208,11 +246,12 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     largest = (sizes.groupBy("band").agg(F.max_by("part", "n").alias("main"),
                                          F.count(F.lit(1)).alias("parts"))
                .where("parts > 1").select("band", "main").checkpoint())
-    named = named.join(largest, "band").checkpoint()
-    apart = named.where("part != main").select("band", F.col("node").alias("b"),
-                                               F.col("part").alias("b_part"))
-    rest = (apart.join(named.select("band", "node", "part"), "band")
-            .where("part != b_part")
+    sketches = bags.select("node", "sketch", F.size("items").alias("size"))
+    named = named.join(largest, "band").join(sketches, "node").checkpoint()
+    apart = named.where("part != main").select(
+        "band", *[F.col(c).alias(f"b_{c}") for c in ("node", "part", "sketch", "size")])
+    rest = (apart.withColumnRenamed("b_node", "b").join(named.drop("main"), "band")
+            .where((F.col("part") != F.col("b_part")) & may_be_similar(similarity))
             .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
     links = links.unionByName(_similar(rest, bags, similarity))
 

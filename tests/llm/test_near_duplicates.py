@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
-from pulselake.llm.near_duplicates import group_near_duplicates
+import numpy as np
+
+from pulselake.llm.near_duplicates import group_near_duplicates, parity_sketches
 
 WORD = re.compile(r"[0-9a-zé]+")
 
@@ -41,3 +43,13 @@ def test_classes_equal_those_of_all_pairs(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows] + [(None, "x", 0)], "doc_id long, text string, node int")
     assert {r.doc_id: r.class_id for r in group_near_duplicates(docs).collect()} == classes(rows)
     assert group_near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_sketches_differ_in_no_more_bits_than_the_sets_differ_in_values():
+    rng = np.random.default_rng(3)
+    common = rng.integers(0, 2 ** 63, 300, np.uint64)
+    for own in (0, 1, 20, 900):
+        one, other = (np.concatenate([common, rng.integers(0, 2 ** 63, own, np.uint64)]) for _ in range(2))
+        rows = np.repeat([0, 1], len(one))
+        a, b = parity_sketches(np.concatenate([one, other]), rows, 2).reshape(2, -1)
+        assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= 2 * own
