@@ -1,9 +1,9 @@
-"""Reports over the warehouse (live workouts joined to live profiles) and
-over the live workouts table.
+"""Reports over live workouts, some of them only for users with a live profile.
 
 Every report is a grouped aggregation, combined map-side before the shuffle,
 so a user or activity holding a large share of the rows never has to fit one
-task. Windows run only over already aggregated rows.
+task. Profiles (one row per user id) are joined to the aggregated rows, not to
+the workouts, and windows run only over aggregated rows.
 """
 
 from __future__ import annotations
@@ -16,18 +16,24 @@ from pyspark.sql import functions as F
 from pulselake import config
 
 
-def calories_per_user(warehouse: DataFrame) -> DataFrame:
+def with_profile(per_user: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The rows of users who have a profile, with its ``username``."""
+    names = profiles.select("user_id", F.col("user_username").alias("username"))
+    return per_user.join(names, "user_id")
+
+
+def calories_per_user(workouts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Total calories per user; null when every value is null."""
-    return (warehouse.groupBy("user_id")
-            .agg(F.first("user_username", ignorenulls=True).alias("username"),
-                 F.sum("calories").cast("long").alias("total_calories")))
+    totals = workouts.groupBy("user_id").agg(F.sum("calories").cast("long").alias("total_calories"))
+    return with_profile(totals, profiles).select("user_id", "username", "total_calories")
 
 
-def activity_preferences(warehouse: DataFrame) -> DataFrame:
+def activity_preferences(workouts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Workouts per user and activity, their share of the user's workouts
     with an activity, and a dense rank (1 = most chosen)."""
-    counts = (warehouse.filter(F.col("activity").isNotNull())
+    counts = (workouts.filter(F.col("activity").isNotNull())
               .groupBy("user_id", "activity").agg(F.count(F.lit(1)).alias("workouts")))
+    counts = with_profile(counts, profiles).drop("username")
     per_user = Window.partitionBy("user_id")
     ranked = Window.partitionBy("user_id").orderBy(F.col("workouts").desc())
     return (counts
@@ -35,24 +41,26 @@ def activity_preferences(warehouse: DataFrame) -> DataFrame:
             .withColumn("preference_rank", F.dense_rank().over(ranked).cast("int")))
 
 
-def max_durations(warehouse: DataFrame,
+def max_durations(workouts: DataFrame, profiles: DataFrame,
                   keys: Sequence[str] = ("user_id", "activity")) -> DataFrame:
     """Longest duration and number of workouts per group."""
-    return (warehouse.groupBy(*keys)
-            .agg(F.max("duration").alias("max_duration"),
-                 F.count(F.lit(1)).alias("workouts")))
+    per_user = (workouts.groupBy(*dict.fromkeys(["user_id", *keys]))
+                .agg(F.max("duration").alias("max_duration"), F.count(F.lit(1)).alias("workouts")))
+    return (with_profile(per_user, profiles).groupBy(*keys)
+            .agg(F.max("max_duration").alias("max_duration"), F.sum("workouts").alias("workouts")))
 
 
-def heart_rate_trend(warehouse: DataFrame, period: str = "day") -> DataFrame:
+def heart_rate_trend(workouts: DataFrame, profiles: DataFrame, period: str = "day") -> DataFrame:
     """Mean heart rate per user and period, and the change from the user's
     latest earlier period with readings. A period is a day, week, month,
     quarter or year, whatever the session's time zone."""
     day = F.to_date("timestamp")
     start = (day if period == "day" else F.trunc(day, period)).cast("timestamp_ntz")
-    per = (warehouse.filter(F.col("heart_rate").isNotNull())
+    per = (workouts.filter(F.col("heart_rate").isNotNull())
            .groupBy("user_id", start.alias("period"))
            .agg(F.count(F.lit(1)).alias("readings"),
                 F.avg("heart_rate").alias("avg_heart_rate")))
+    per = with_profile(per, profiles).drop("username")
     w = Window.partitionBy("user_id").orderBy("period")
     return per.withColumn("delta", F.col("avg_heart_rate") - F.lag("avg_heart_rate").over(w))
 
@@ -63,16 +71,15 @@ def favourite_activities(preferences: DataFrame) -> DataFrame:
             .groupBy("user_id").agg(F.min("activity").alias("favourite_activity")))
 
 
-def user_activity_summary(warehouse: DataFrame) -> DataFrame:
+def user_activity_summary(workouts: DataFrame, profiles: DataFrame) -> DataFrame:
     """One profile line per user combining the four reports.
 
     One pass: rows are first reduced per (user, activity), then per user.
     The favourite is the activity with the most workouts, the least name on
     ties; rows without an activity count everywhere except there.
     """
-    per_activity = (warehouse.groupBy("user_id", "activity")
-                    .agg(F.first("user_username", ignorenulls=True).alias("username"),
-                         F.count(F.lit(1)).alias("workouts"),
+    per_activity = (workouts.groupBy("user_id", "activity")
+                    .agg(F.count(F.lit(1)).alias("workouts"),
                          F.sum("calories").alias("calories"),
                          F.sum("duration").alias("minutes"),
                          F.max("duration").alias("max_duration"),
@@ -80,14 +87,14 @@ def user_activity_summary(warehouse: DataFrame) -> DataFrame:
                          F.count("heart_rate").alias("hr_count")))
     rank = F.when(F.col("activity").isNotNull(),
                   F.struct((-F.col("workouts")).alias("w"), F.col("activity").alias("a")))
-    return (per_activity.groupBy("user_id")
-            .agg(F.first("username", ignorenulls=True).alias("username"),
-                 F.sum("workouts").cast("long").alias("workouts"),
-                 F.sum("calories").cast("long").alias("total_calories"),
-                 F.sum("minutes").cast("long").alias("total_minutes"),
-                 F.min_by("activity", rank).alias("favourite_activity"),
-                 F.max("max_duration").alias("max_duration"),
-                 (F.sum("hr_sum") / F.sum("hr_count")).alias("avg_heart_rate")))
+    per_user = (per_activity.groupBy("user_id")
+                .agg(F.sum("workouts").cast("long").alias("workouts"),
+                     F.sum("calories").cast("long").alias("total_calories"),
+                     F.sum("minutes").cast("long").alias("total_minutes"),
+                     F.min_by("activity", rank).alias("favourite_activity"),
+                     F.max("max_duration").alias("max_duration"),
+                     (F.sum("hr_sum") / F.sum("hr_count")).alias("avg_heart_rate")))
+    return with_profile(per_user, profiles).select("user_id", "username", *per_user.columns[1:])
 
 
 def top_users_by_calories(per_user: DataFrame, k: int = 10) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pulselake import config
 from pulselake.functions.text import iso_local_time, strict_int
@@ -22,15 +21,6 @@ from pulselake.operators.state import keyed, replay_live
 from pulselake.session import checkpoint_root
 from pulselake.sources.staging import file_name_time, read_staging
 
-_ORDER = T.StructType([
-    T.StructField("source_rank", T.IntegerType()),
-    T.StructField("file_time", T.TimestampNTZType()),
-    T.StructField("seq_num", T.DecimalType(38, 0)),
-    T.StructField("path", T.StringType()),
-    T.StructField("event_rank", T.IntegerType()),
-    T.StructField("tiebreak", T.StringType()),
-])
-
 
 def _rank(event_type: F.Column) -> F.Column:
     return F.when(event_type == "REMOVE", 0).otherwise(1)
@@ -94,18 +84,24 @@ def join_live(workouts: DataFrame, users: DataFrame) -> DataFrame:
         "ai_summary", "user_username", "joined_at", "home_gym")
 
 
-def current_warehouse(staged_files: DataFrame, feed_rows: DataFrame,
-                      keys=config.DEFAULT_KEYS) -> DataFrame:
-    """Live workouts joined to live profiles, from staging and the feed.
+def live_tables(staged_files: DataFrame, feed_rows: DataFrame,
+                keys=config.DEFAULT_KEYS) -> tuple[DataFrame, DataFrame]:
+    """Live workouts and live profiles, from staging and the feed.
 
-    Both sides of the join come from one replay, which is written once as a
+    Both come from one replay, which is written once as a
     reliable checkpoint in the shared checkpoint folder; without it Spark
-    would read, de-duplicate and replay the inputs once per side.
+    would read, de-duplicate and replay the inputs once for each.
     """
     rows = legacy_change_rows(staged_files).unionByName(feed_change_rows(feed_rows))
     checkpoint_root(rows.sparkSession)
     live = live_items(rows, keys).checkpoint(eager=True)
-    return join_live(live_workout_rows(live), live_user_rows(live))
+    return live_workout_rows(live), live_user_rows(live)
+
+
+def current_warehouse(staged_files: DataFrame, feed_rows: DataFrame,
+                      keys=config.DEFAULT_KEYS) -> DataFrame:
+    """Live workouts joined to live profiles, from staging and the feed."""
+    return join_live(*live_tables(staged_files, feed_rows, keys))
 
 
 # Text columns of history-mode workout and user rows.

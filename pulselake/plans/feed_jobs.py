@@ -355,7 +355,7 @@ def flatten_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def insert_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.insert_rows(inputs.change_rows(spark, base_dir))
+    return changes.insert_rows(inputs.change_rows(spark, base_dir, only="INSERT"))
 
 
 def modify_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -363,7 +363,7 @@ def modify_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def remove_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.remove_rows(inputs.change_rows(spark, base_dir))
+    return changes.remove_rows(inputs.change_rows(spark, base_dir, only="REMOVE"))
 
 
 def stamp_change_time_job(spark: SparkSession, base_dir: str) -> DataFrame:

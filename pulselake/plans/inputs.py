@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake import config
 from pulselake.operators import changes, enrich, ingest, state
-from pulselake.operators.warehouse_rows import current_warehouse
+from pulselake.operators.warehouse_rows import current_warehouse, live_tables
 from pulselake.sources.change_feed import load_batches
 from pulselake.sources.staging import STAGED_FILES_TABLE
 from pulselake.sources.submissions import read_submissions
@@ -17,12 +17,12 @@ REPLIES_TABLE = "model_replies"
 WAREHOUSE_ROWS_TABLE = "warehouse_rows"
 
 
-def prepared(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.prepared_records(load_batches(spark, base_dir))
+def prepared(spark: SparkSession, base_dir: str, only: str | None = None) -> DataFrame:
+    return changes.prepared_records(load_batches(spark, base_dir, only))
 
 
-def change_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.change_rows(changes.valid_records(prepared(spark, base_dir)))
+def change_rows(spark: SparkSession, base_dir: str, only: str | None = None) -> DataFrame:
+    return changes.change_rows(changes.valid_records(prepared(spark, base_dir, only)))
 
 
 def live_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,8 +46,13 @@ def warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_warehouse(staged_files(spark, base_dir), change_rows(spark, base_dir))
 
 
+def workouts_and_profiles(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the warehouse, for reports that join them after aggregating."""
+    return live_tables(staged_files(spark, base_dir), change_rows(spark, base_dir))
+
+
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enrich.heart_rate_readings(prepared(spark, base_dir))
+    return enrich.heart_rate_readings(prepared(spark, base_dir, only="INSERT"))
 
 
 def classified(spark: SparkSession, base_dir: str,

@@ -66,28 +66,28 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY streak_days DESC, strea
 
 
 def calories_per_user_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.calories_per_user(inputs.warehouse(spark, base_dir))
+    return reports.calories_per_user(*inputs.workouts_and_profiles(spark, base_dir))
 
 
 def activity_preferences_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.activity_preferences(inputs.warehouse(spark, base_dir))
+    return reports.activity_preferences(*inputs.workouts_and_profiles(spark, base_dir))
 
 
 def max_durations_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.max_durations(inputs.warehouse(spark, base_dir))
+    return reports.max_durations(*inputs.workouts_and_profiles(spark, base_dir))
 
 
 def heart_rate_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.heart_rate_trend(inputs.warehouse(spark, base_dir))
+    return reports.heart_rate_trend(*inputs.workouts_and_profiles(spark, base_dir))
 
 
 def user_activity_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.user_activity_summary(inputs.warehouse(spark, base_dir))
+    return reports.user_activity_summary(*inputs.workouts_and_profiles(spark, base_dir))
 
 
 def top_users_by_calories_job(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return reports.top_users_by_calories(
-        reports.calories_per_user(inputs.warehouse(spark, base_dir)), k)
+        reports.calories_per_user(*inputs.workouts_and_profiles(spark, base_dir)), k)
 
 
 def daily_platform_usage_job(spark: SparkSession, base_dir: str) -> DataFrame:

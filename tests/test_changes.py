@@ -7,6 +7,7 @@ import datetime as dt
 from conftest import batches, record, tagged
 
 from pulselake.operators import changes
+from pulselake.sources.change_feed import batch_schema, explode_records, load_batches
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
 
@@ -71,3 +72,18 @@ def test_source_table_and_route(spark):
     assert got["e3"] == ("workout_log", "SKIP")
     assert got["e6"] == (None, "INSERT")
     assert got["e7"] == ("users", "INSERT")
+
+
+def test_readers_of_one_event_skip_the_image_it_never_uses(spark, data_dir):
+    for event, pick in (("INSERT", changes.insert_rows), ("REMOVE", changes.remove_rows)):
+        narrow, full = (
+            pick(changes.change_rows(changes.valid_records(changes.prepared_records(
+                load_batches(spark, data_dir, only))))) for only in (event, None))
+        rows = [sorted(map(str, frame.collect())) for frame in (narrow, full)]
+        assert rows[0] == rows[1] != []
+
+
+def test_an_image_that_was_not_read_is_null(spark):
+    assert "OldImage" not in batch_schema(["NewImage"]).simpleString()
+    feed = spark.createDataFrame([], batch_schema(["NewImage"]))
+    assert explode_records(feed).schema == explode_records(_feed(spark)).schema

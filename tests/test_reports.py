@@ -34,6 +34,10 @@ def wh(spark):
     return spark.createDataFrame(_warehouse_rows(), CURRENT_SCHEMA)
 
 
+def profiles(wh):
+    return wh.select("user_id", "user_username").distinct()
+
+
 def _by_user(rows):
     out = defaultdict(list)
     for r in rows:
@@ -43,14 +47,14 @@ def _by_user(rows):
 
 def test_calories_and_summary(wh):
     users = _by_user(_warehouse_rows())
-    got = {r.user_id: (r.username, r.total_calories) for r in reports.calories_per_user(wh).collect()}
+    got = {r.user_id: (r.username, r.total_calories) for r in reports.calories_per_user(wh, profiles(wh)).collect()}
     want = {}
     for uid, rows in users.items():
         cals = [r[5] for r in rows if r[5] is not None]
         want[uid] = (rows[0][8], sum(cals) if cals else None)
     assert got == want
 
-    summary = {r.user_id: r for r in reports.user_activity_summary(wh).collect()}
+    summary = {r.user_id: r for r in reports.user_activity_summary(wh, profiles(wh)).collect()}
     for uid, rows in users.items():
         s = summary[uid]
         counts = Counter(r[3] for r in rows if r[3] is not None)
@@ -68,7 +72,7 @@ def test_calories_and_summary(wh):
 
 
 def test_preferences_share_and_rank(wh):
-    rows = reports.activity_preferences(wh).collect()
+    rows = reports.activity_preferences(wh, profiles(wh)).collect()
     per_user = defaultdict(dict)
     for r in rows:
         per_user[r.user_id][r.activity] = r
@@ -80,7 +84,7 @@ def test_preferences_share_and_rank(wh):
 
 
 def test_heart_rate_trend_delta(wh):
-    rows = sorted(reports.heart_rate_trend(wh).collect(), key=lambda r: (r.user_id, r.period))
+    rows = sorted(reports.heart_rate_trend(wh, profiles(wh)).collect(), key=lambda r: (r.user_id, r.period))
     prev = {}
     for r in rows:
         if r.user_id in prev:
@@ -91,7 +95,7 @@ def test_heart_rate_trend_delta(wh):
 
 
 def test_top_users(wh):
-    per_user = reports.calories_per_user(wh)
+    per_user = reports.calories_per_user(wh, profiles(wh))
     got = [(r.rank, r.user_id) for r in reports.top_users_by_calories(per_user, k=3).collect()]
     ranked = sorted(((r.total_calories, r.user_id) for r in per_user.collect()
                      if r.total_calories is not None), key=lambda t: (-t[0], t[1]))
@@ -142,10 +146,26 @@ def test_streaks_match_plain_count(spark):
 def test_heart_rate_periods_ignore_the_session_time_zone(spark):
     # In this zone the clock skips midnight on that day.
     zone = spark.conf.get("spark.sql.session.timeZone")
-    wh = spark.sql("SELECT 'u' AS user_id, TIMESTAMP_NTZ'2018-11-04 10:00:00' AS timestamp, 150 AS heart_rate")
+    wh = spark.sql("SELECT 'u' AS user_id, TIMESTAMP_NTZ'2018-11-04 10:00:00' AS timestamp, 150 AS heart_rate, "
+                   "'name' AS user_username")
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     try:
-        found = reports.heart_rate_trend(wh).selectExpr("string(period)").first()[0]
+        found = reports.heart_rate_trend(wh, profiles(wh)).selectExpr("string(period)").first()[0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert found == "2018-11-04 00:00:00"
+
+
+def test_users_without_a_profile_are_left_out_and_workouts_are_grouped_before_the_join(spark, wh):
+    known = profiles(wh).where("user_id != 'kiosk'")
+    for report in (reports.calories_per_user, reports.activity_preferences, reports.max_durations,
+                   reports.heart_rate_trend, reports.user_activity_summary):
+        found = report(wh, known)
+        assert "kiosk" not in {r.user_id for r in found.collect()}
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate" in plan[plan.index("Join"):]
+    longest = {r.activity: (r.max_duration, r.workouts)
+               for r in reports.max_durations(wh, known, ["activity"]).collect()}
+    for activity, (duration, count) in longest.items():
+        rows = [r for r in _warehouse_rows() if r[0] != "kiosk" and r[3] == activity]
+        assert (duration, count) == (max((r[4] for r in rows if r[4] is not None), default=None), len(rows))
