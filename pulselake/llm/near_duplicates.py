@@ -253,7 +253,8 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rest = (apart.withColumnRenamed("b_node", "b").join(named.drop("main"), "band")
             .where((F.col("part") != F.col("b_part")) & may_be_similar(similarity))
             .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-    links = links.unionByName(_similar(rest, bags, similarity))
+    found = groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    links = found.unionByName(_similar(rest, bags, similarity))
 
     copies = signed.join(nodes.select("bag", "node"), "bag").select("id", "node")
     classes = connected_components(
