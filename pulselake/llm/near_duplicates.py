@@ -246,12 +246,15 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     largest = (sizes.groupBy("band").agg(F.max_by("part", "n").alias("main"),
                                          F.count(F.lit(1)).alias("parts"))
                .where("parts > 1").select("band", "main").checkpoint())
-    sketches = bags.select("node", "sketch", F.size("items").alias("size"))
+    sketches = bags.select("node", "sketch", F.size("items").alias("size")).join(
+        nodes.select("node", "bands"), "node")
     named = named.join(largest, "band").join(sketches, "node").checkpoint()
     apart = named.where("part != main").select(
-        "band", *[F.col(c).alias(f"b_{c}") for c in ("node", "part", "sketch", "size")])
+        "band", *[F.col(c).alias(f"b_{c}") for c in ("node", "part", "sketch", "size", "bands")])
+    # A pair that shares several bands is written in the least of them only.
+    once = F.col("band") == F.array_min(F.array_intersect("bands", "b_bands"))
     rest = (apart.withColumnRenamed("b_node", "b").join(named.drop("main"), "band")
-            .where((F.col("part") != F.col("b_part")) & may_be_similar(similarity))
+            .where((F.col("part") != F.col("b_part")) & may_be_similar(similarity) & once)
             .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
     found = groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
     links = found.unionByName(_similar(rest, bags, similarity))
