@@ -4,7 +4,9 @@ Patterns find assigned passwords and tokens, access key ids and long
 hexadecimal strings. Beyond them, a string next to a sensitive word is
 reported when it is new: compressed behind its surroundings and a dictionary
 of common identifiers, it still costs nearly its own length. Ordinary words,
-names and paths repeat parts of either and compress well.
+names and paths repeat parts of either and compress well. Parts joined by dots
+are one string, a string on the next line is as close to the sensitive word as
+the one before it, and the body of a private key is a secret as a whole.
 """
 
 from __future__ import annotations
@@ -30,6 +32,15 @@ KINDS = ("assign", "access", "hex")
 SENSITIVE = re.compile(r"key|secret|token|passw|credential|private|bearer|auth|signature",
                        re.IGNORECASE | re.ASCII)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Further parts of a token, of any length; one of them may be empty.
+PARTS = re.compile(r"(?:\.{1,2}[A-Za-z0-9+/_=-]+)*")
+#: A line break, as it is or escaped; the letter of an escape counts to the next line.
+BREAK = re.compile(r"\\|[ \t]*\\?\r?\n[ \t]*")
+#: The short last line of a string that was wrapped at FULL_LINE characters or more.
+LAST_LINE = re.compile(r"[ \t]*\r?\n[ \t]*[A-Za-z0-9+/][A-Za-z0-9+/_=-]{0,18}(?=[ \t]*(?:\r?\n|\Z))")
+FULL_LINE = 60
+PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----\s*"
+                         r"((?:[^-]|-(?!----))+)-----END ")
 NEARBY = 40
 CONTEXT = 200
 NOVELTY = 0.8
@@ -58,20 +69,40 @@ def novelty(pack: zstandard.ZstdCompressor, around: str, candidate: str) -> floa
     return added / len(candidate)
 
 
+def is_novel(pack: zstandard.ZstdCompressor, text: str, start: int, end: int) -> bool:
+    """Whether a part of a text has letters and digits and costs nearly its own length."""
+    own = text[start:end]
+    around = text[max(0, start - CONTEXT):start] + text[end:end + CONTEXT]
+    return (any(c.isdigit() for c in own) and any(c.isalpha() for c in own)
+            and novelty(pack, around, own) >= NOVELTY)
+
+
+def private_keys(text: str) -> list[tuple[int, int]]:
+    """Where the bodies of private keys lie, between their first and last lines."""
+    return [(m.start(1), m.start(1) + len(m[1].rstrip())) for m in PRIVATE_KEY.finditer(text)
+            if CANDIDATE.search(m[1])]
+
+
 def secret_spans(pack: zstandard.ZstdCompressor, text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in a text, by start and kind."""
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
+    spans += [("novel", *span) for span in private_keys(text)]
     taken = list(spans)
+    near = done = -1  # ends of the last string near a sensitive word, and of the last secret
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if (any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-                and SENSITIVE.search(text, max(0, start - NEARBY), start)
-                and not any(a < end and start < b for _, a, b in taken)):
-            around = text[max(0, start - CONTEXT):start] + text[end:end + CONTEXT]
-            if novelty(pack, around, m[0]) >= NOVELTY:
-                spans.append(("novel", start, end))
+        if start < done or not (start < near or near >= 0 and BREAK.fullmatch(text, near, start)
+                                or SENSITIVE.search(text, max(0, start - NEARBY), start)):
+            continue
+        near = PARTS.match(text, end).end()
+        if any(a < end and start < b for _, a, b in taken):
+            continue
+        if is_novel(pack, text, start, end) or near > end and is_novel(pack, text, start, near):
+            last = LAST_LINE.match(text, near) if near - start >= FULL_LINE else None
+            done = last.end() if last else near
+            spans.append(("novel", start, done))
     order = {kind: k for k, kind in enumerate((*KINDS, "novel"))}
     return sorted(spans, key=lambda s: (s[1], order[s[0]]))
 

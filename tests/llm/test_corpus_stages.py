@@ -1,7 +1,10 @@
 """Language, secrets, benchmark passages, token files and packing on small texts."""
 
+import base64
 import os
+import random
 import re
+import textwrap
 import zlib
 
 import pytest
@@ -46,6 +49,22 @@ def test_secrets(spark):
     assert [r.r for r in rows][:4] == ["[redacted]' é token:abc", "[redacted]", "id [redacted]", None]
 
 
+def test_whole_tokens_and_key_blocks_are_secret(spark):
+    # Tokens and keys made up for the test, from random bytes.
+    made = random.Random(5)
+    key = lambda size: base64.b64encode(made.randbytes(size)).decode()
+    part = lambda text: base64.urlsafe_b64encode(text).decode().rstrip("=")
+    token = ".".join([part(b'{"alg":"HS256","typ":"JWT"}'), part(b'{"sub":"1234567890","name":"Jo Doe","iat":1516239022}'),
+                      part(made.randbytes(32))])
+    lines = lambda size: "\n".join(textwrap.wrap(key(size), 64))
+    blocks = [lines(1190), lines(52), lines(300)]
+    texts = [f"Authorization: Bearer {token}\nAccept: text/html", f"-----BEGIN RSA PRIVATE KEY-----\n{blocks[0]}\n-----END RSA PRIVATE KEY-----\n",
+             f"the secret is\n{blocks[1]}\n", f"credential {blocks[2]}\n\nSome more words", "the key is in\nsome_long_file_name_of_the_user_profile_2\nfor now"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select(redact_secrets("text").alias("r")).collect()
+    expected = [t.replace(s, "[redacted]") for t, s in zip(texts, [token, *blocks])]
+    assert [re.sub(r"(\[redacted\]\s?)+(?=\n|$)", "[redacted]", r.r) for r in rows] == [*expected, texts[4]]
+
+
 def test_benchmark_passages_against_a_full_search(spark):
     words = [f"w{k * 7 % 50}" for k in range(400)]
     items = [("a", " ".join(words[:60])), ("b", "short item here"), (None, "w1"), ("c", None), ("d", " ".join(words[100:113])), ("e", "")]
