@@ -9,12 +9,14 @@ turn is tried again. The loss mask covers what assistants say, nothing else.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-
+from pyspark.sql.pandas.types import from_arrow_schema
 
 MARKS = {"user": ("[INST]", "[/INST]"), "system": ("<<SYS>>", "<</SYS>>"),
          "assistant": ("<s>", "</s>")}
@@ -26,7 +28,14 @@ TOKEN = re.compile(CONTROL)
 ESCAPED = re.compile(rf"\\(\\*(?:{CONTROL}))")
 UNSAFE = re.compile(rf"\\*(?:{CONTROL})")
 
-Turn = tuple[str, str]
+#: Characters of a text that count when turns of one number and role are dealt to partitions.
+RANGE_CHARS = 64
+#: Bytes of read turns after which a piece of a conversation is passed on.
+PIECE_BYTES = 1 << 20
+PIECE_FIELDS = {"whole": pa.bool_(), "n_turns": pa.int64(), "loss_chars": pa.int64(),
+                "formatted_chars": pa.int64(), "turns": pa.binary(), "loss": pa.binary()}
+DIGEST_FIELDS = {"n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(),
+                 "loss_sha256": pa.string(), "formatted_chars": pa.int64()}
 
 
 def escape(text: str) -> str:
@@ -71,65 +80,132 @@ def format_turn(role: str, text: str) -> str:
     raise ValueError("A turn cannot be read back from its rendering")
 
 
-@F.arrow_udf(T.StringType())
-def format_turns(conversations: pa.Array) -> pa.Array:
-    """Text of a whole conversation, given its turns in order."""
-    return pa.array(["".join(format_turn(t["role"] or "", t["text"] or "") for t in turns.as_py())
-                     for turns in conversations], pa.string())
-
-
-TURNS = T.ArrayType(T.StructType([
-    T.StructField("role", T.StringType()), T.StructField("text", T.StringType()),
-    T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
-
-
-@F.arrow_udf(TURNS)
-def read_turns(formatted: pa.Array) -> pa.Array:
-    """Turns of a formatted conversation, and where their escaped texts lie."""
-    kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string()),
-                               ("start", pa.int32()), ("end", pa.int32())]))
-    return pa.array([[dict(zip(("role", "text", "start", "end"), turn))
-                      for turn in parse(text.as_py())] for text in formatted], kind)
+def loss_mask(turns: list[tuple[str, str, int, int]]) -> list[tuple[int, int]]:
+    """Spans of the formatted text that a model is trained to produce."""
+    return [(start, end) for role, _, start, end in turns if role == "assistant"]
 
 
 @F.arrow_udf(T.StringType())
-def masked_text(formatted: pa.Array, mask: pa.Array) -> pa.Array:
-    """All text under a mask, as it was before it was escaped."""
-    return pa.array(["".join(unescape(text.as_py()[span["start"]:span["end"]])
-                             for span in spans.as_py())
-                     for text, spans in zip(formatted, mask)], pa.string())
-
-
-def loss_mask(turns: Column) -> Column:
-    """Spans of the formatted text that a model is trained to produce."""
-    return F.transform(F.filter(turns, lambda t: t["role"] == "assistant"),
-                       lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end")))
+def format_turns(roles: pa.Array, texts: pa.Array) -> pa.Array:
+    return pa.array([format_turn(role, text) for role, text
+                     in zip(roles.to_pylist(), texts.to_pylist())], pa.string())
 
 
 def format_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn",
                          role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """(id column, formatted): one text per conversation.
+    """(id column, formatted): one row per turn; joined in order, they are the conversations.
 
-    Turns are ordered by number, then role and text. Null roles and texts
-    count as empty, and line breaks within a role as spaces; rows with a null
-    id form one conversation. A conversation must fit into a task's memory,
-    as its text is one value.
+    Turns are ordered by id, number, role and text, within partitions and from
+    each partition to the next, so a long conversation spans several. Null
+    roles and texts count as empty, and line breaks within a role as spaces;
+    rows with a null id form one conversation.
     """
-    rows = F.sort_array(F.collect_list(F.struct(
-        F.col(turn_col).alias("turn"), F.coalesce(role_col, F.lit("")).alias("role"),
-        F.coalesce(text_col, F.lit("")).alias("text"))))
-    return (turns.groupBy(F.col(id_col)).agg(rows.alias("turns"))
-            .select(id_col, format_turns("turns").alias("formatted")))
+    rows = turns.select(id_col, F.col(turn_col).alias("_turn"),
+                        F.coalesce(role_col, F.lit("")).alias("_role"),
+                        F.coalesce(text_col, F.lit("")).alias("_text"))
+    place = [id_col, "_turn", "_role"]
+    return (rows.repartitionByRange(*place, F.substring("_text", 1, RANGE_CHARS))
+            .sortWithinPartitions(*place, "_text")
+            .select(id_col, format_turns("_role", "_text").alias("formatted")))
+
+
+class Piece:
+    """What is read back from successive turns of one conversation."""
+
+    def __init__(self, conversation: object):
+        self.conversation, self.turns, self.loss = conversation, bytearray(), bytearray()
+        self.n_turns = self.loss_chars = self.formatted_chars = 0
+
+    def add(self, formatted: str) -> None:
+        turns = parse(formatted)
+        for role, text, _, _ in turns:
+            self.turns += f"{role}\n{text}\n".encode()
+        for start, end in loss_mask(turns):
+            text = unescape(formatted[start:end])
+            self.loss += text.encode()
+            self.loss_chars += len(text)
+        self.n_turns += len(turns)
+        self.formatted_chars += len(formatted)
+
+    def row(self, whole: bool) -> tuple:
+        """Values of PIECE_FIELDS; a whole conversation needs only its hashes."""
+        read = [sha256(data).digest() if whole else bytes(data) for data in (self.turns, self.loss)]
+        return (self.conversation, whole, self.n_turns, self.loss_chars, self.formatted_chars,
+                *read)
+
+
+def to_batch(rows: list[tuple], kind: pa.DataType, fields: dict[str, pa.DataType]
+             ) -> pa.RecordBatch:
+    """Rows of a conversation id, of the given type, and further fields."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array(values, k) for values, k in zip(zip(*rows), (kind, *fields.values()))],
+        ["conv_id", *fields])
+
+
+def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read formatted turns back, and cut what may go on in another partition into pieces."""
+    piece, kind, inside = None, None, False
+    for batch in batches:
+        rows, kind = [], batch.column(0).type
+        for conversation, formatted in zip(*(column.to_pylist() for column in batch.columns)):
+            if piece is None:
+                piece = Piece(conversation)
+            elif conversation != piece.conversation:
+                rows.append(piece.row(inside))
+                piece, inside = Piece(conversation), True
+            elif len(piece.turns) >= PIECE_BYTES:
+                rows.append(piece.row(False))
+                piece, inside = Piece(conversation), False
+            piece.add(formatted)
+        if rows:
+            yield to_batch(rows, kind, PIECE_FIELDS)
+    if piece:
+        yield to_batch([piece.row(False)], kind, PIECE_FIELDS)
+
+
+def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts and hashes of every conversation, given its pieces in order."""
+    open_row, kind = None, None
+
+    def finish() -> tuple:
+        conversation, n_turns, loss_chars, chars, turns, loss = open_row
+        return conversation, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
+
+    for batch in batches:
+        rows, kind = [], batch.column(0).type
+        for conversation, whole, *counts, turns, loss in zip(
+                *(column.to_pylist() for column in batch.columns)):
+            if open_row and (whole or conversation != open_row[0]):
+                rows.append(finish())
+                open_row = None
+            if whole:
+                n_turns, loss_chars, chars = counts
+                rows.append((conversation, n_turns, turns.hex(), loss_chars, loss.hex(), chars))
+                continue
+            if open_row is None:
+                open_row = [conversation, 0, 0, 0, sha256(), sha256()]
+            for k, count in enumerate(counts, 1):
+                open_row[k] += count
+            open_row[4].update(turns)
+            open_row[5].update(loss)
+        if rows:
+            yield to_batch(rows, kind, DIGEST_FIELDS)
+    if open_row:
+        yield to_batch([finish()], kind, DIGEST_FIELDS)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and describe what is read back from the result."""
-    found = (format_conversations(turns).withColumn("turns", read_turns("formatted"))
-             .withColumn("loss", masked_text("formatted", loss_mask(F.col("turns")))))
-    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    return found.select(
-        "conv_id", F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"))
+    """Format conversations, and describe what is read back from the result.
+
+    Turns are read where they were formatted. A conversation that spans
+    partitions is passed on in pieces of about PIECE_BYTES, since a hash can
+    only be taken in order; no conversation is ever one value.
+    """
+
+    def schema(fields: dict[str, pa.DataType]) -> T.StructType:
+        return T.StructType([turns.schema["conv_id"], *from_arrow_schema(pa.schema(fields))])
+
+    pieces = (format_conversations(turns).mapInArrow(read_pieces, schema(PIECE_FIELDS))
+              .withColumn("place", F.monotonically_increasing_id()))
+    return (pieces.repartition("conv_id").sortWithinPartitions("conv_id", "place").drop("place")
+            .mapInArrow(join_pieces, schema(DIGEST_FIELDS)))

@@ -5,7 +5,7 @@ import hashlib
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pulselake.llm.chat_format import CONTROL, conversation_digests, format_turn, parse
+from pulselake.llm.chat_format import CONTROL, conversation_digests, format_conversations, format_turn, parse
 
 PIECES = st.lists(st.sampled_from([*CONTROL.replace("\\", "").split("|"), "\\", " ", "\n", "<", "[", "s>", "a"]))
 
@@ -32,3 +32,21 @@ def test_digests(spark):
     assert (found[2].turns_sha256, found[3].n_turns) == (sha("\n\n"), 2)
     assert found[None].formatted_chars > 200_000
     assert conversation_digests(turns.limit(0)).collect() == []
+
+
+def test_a_long_conversation_is_never_one_value(spark):
+    # Turns made up for the test: one conversation holds most of the text, the others lie around it.
+    text = lambda c, k: f"{c} {k} é" + "x" * 2000 * (c == 5)
+    role = lambda k: ("user", "assistant")[k % 2]
+    sizes = {c: 3000 if c == 5 else 3 for c in range(10)}
+    rows = [(c, k, role(k), text(c, k)) for c, n in sizes.items() for k in range(n)]
+    turns = spark.createDataFrame(rows[::-1], "conv_id long, turn int, role string, text string").repartition(8)
+    assert format_conversations(turns).selectExpr("max(length(formatted))").first()[0] < 3000
+    found = {r.conv_id: r for r in conversation_digests(turns).collect()}
+    assert found.keys() == sizes.keys()
+    for c, n in sizes.items():
+        said = "".join(text(c, k) for k in range(1, n, 2))
+        lines = "".join(f"{role(k)}\n{text(c, k)}\n" for k in range(n))
+        assert found[c].turns_sha256 == hashlib.sha256(lines.encode()).hexdigest()
+        assert (found[c].n_turns, found[c].loss_chars) == (n, len(said))
+        assert found[c].loss_sha256 == hashlib.sha256(said.encode()).hexdigest()
