@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.llm.decontaminate import covered, is_contaminated, mark_contamination
-from pulselake.llm.language import UNKNOWN, LanguageModel, identify_language
+from pulselake.llm.language import LanguageModel, identify_language
 from pulselake.llm.near_duplicates import group_near_duplicates
 from pulselake.llm.packing import pack_documents
 from pulselake.llm.secret_scan import redact_secrets
@@ -21,17 +21,11 @@ from pulselake.llm.word_tokens import default_vocabulary
 from pulselake.session import workspace
 from pulselake.sources.tables import read_table
 
-#: Texts whose language is less certain than this are rejected.
-LEAST_PROBABILITY = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop texts without a letter and those whose language is uncertain."""
+    """Drop texts without a letter and those that fit no language of the labelled texts."""
     found = identify_language(spark, LanguageModel.fit(docs), "text")
-    return (docs.withColumn("_found", found)
-            .where((F.col("_found.language") != UNKNOWN)
-                   & (F.col("_found.probability") >= LEAST_PROBABILITY))
-            .select(*docs.columns))
+    return docs.withColumn("_found", found).where("_found.fits").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ BUCKETS = 1 << 16
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 
+#: How far a text's mean log probability per trigram may lie below that of its language's
+#: labelled texts, in standard deviations of single trigrams: for any text, and further for
+#: short ones, divided by the root of their number of trigrams.
+MISFIT, SHORT_MISFIT = 1.5, 8.0
+
 #: Letters as lower case; every other ASCII character counts as a space.
 LETTERS = np.full(256, 32, np.uint32)
 LETTERS[128:] = np.arange(128, 256)
@@ -65,10 +70,16 @@ def count_trigrams(labelled: DataFrame, label_col: str, text_col: str) -> DataFr
 
 
 class LanguageModel:
-    """Log probabilities per language and trigram bucket, and log priors."""
+    """Log probabilities per language and trigram bucket, and log priors.
+
+    ``usual`` and ``spread`` are the mean and standard deviation of the log
+    probabilities of the trigrams of each language's labelled texts.
+    """
 
-    def __init__(self, languages: list[str], weights: np.ndarray, priors: np.ndarray):
+    def __init__(self, languages: list[str], weights: np.ndarray, priors: np.ndarray,
+                 usual: np.ndarray, spread: np.ndarray):
         self.languages, self.weights, self.priors = languages, weights, priors
+        self.usual, self.spread = usual, spread
 
     @classmethod
     def fit(cls, docs: DataFrame, label_col: str = "lang", text_col: str = "text"
@@ -80,12 +91,17 @@ class LanguageModel:
         counts = np.ones((len(languages), BUCKETS))
         counts[np.searchsorted(languages, found["label"]), found["bucket"]] += found["n"]
         totals = counts.sum(axis=1)
-        return cls(languages, np.log(counts / totals[:, None]).astype(np.float32),
-                   np.log(totals / totals.sum()) if languages else totals)
-
-    def score(self, texts: pa.Array) -> tuple[list[str], list[float]]:
-        """Most probable language of each text, and its probability."""
-        sums = []
+        weights = np.log(counts / totals[:, None])
+        seen = (counts - 1) / np.maximum(totals - BUCKETS, 1)[:, None]
+        usual = (seen * weights).sum(axis=1)
+        spread = np.sqrt((seen * (weights - usual[:, None]) ** 2).sum(axis=1))
+        return cls(languages, weights.astype(np.float32),
+                   np.log(totals / totals.sum()) if languages else totals, usual, spread)
+
+    def score(self, texts: pa.Array) -> tuple[list[str], list[float], list[bool]]:
+        """Most probable language of each text, its probability among the languages
+        of the model, and whether the text fits that language at all."""
+        sums, lengths = [], []
         for data, offsets in byte_slices(texts):
             buckets = trigram_buckets(data)
             ends = np.maximum(offsets[1:] - 2, offsets[:-1])
@@ -96,32 +112,39 @@ class LanguageModel:
                 own[k] = running[np.minimum(ends, len(buckets))] - running[
                     np.minimum(offsets[:-1], len(buckets))]
             sums.append(own)
-        total = np.concatenate(sums, axis=1) + self.priors[:, None]
+            lengths.append(np.minimum(ends, len(buckets)) - np.minimum(offsets[:-1], len(buckets)))
+        likelihood, n = np.concatenate(sums, axis=1), np.concatenate(lengths)
+        total = likelihood + self.priors[:, None]
         best = total.argmax(axis=0)
+        slack = self.spread[best] * (MISFIT * n + SHORT_MISFIT * np.sqrt(n))
+        fits = likelihood[best, np.arange(len(n))] >= self.usual[best] * n - slack
         share = 1 / np.exp(total - total.max(axis=0)).sum(axis=0)
         known = [text is not None and LETTER.search(text) is not None
                  for text in texts.to_pylist()]
         return ([self.languages[b] if ok else UNKNOWN for b, ok in zip(best, known)],
-                [float(s) if ok else 0.0 for s, ok in zip(share, known)])
+                [float(s) if ok else 0.0 for s, ok in zip(share, known)],
+                [bool(fit) and ok for fit, ok in zip(fits, known)])
 
 
 def identify_language(spark: SparkSession, model: LanguageModel, text: str | Column) -> Column:
-    """Column with fields ``language`` and ``probability`` for a text column.
+    """Column with fields ``language``, ``probability`` and ``fits`` for a text column.
 
-    A null text, one without a letter, and any text under a model that saw no
-    labelled row get the language ``und`` with probability 0.
+    The probability compares the languages of the model with each other; a text
+    in none of them does not fit the most probable one. A null text, one without
+    a letter, and any text under a model that saw no labelled row get the
+    language ``und`` with probability 0 and do not fit.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<language: string, probability: double>")
+    @F.arrow_udf("struct<language: string, probability: double, fits: boolean>")
     def identify(texts: pa.Array) -> pa.Array:
         if not len(texts) or not shared.value.languages:
-            found = [UNKNOWN] * len(texts), [0.0] * len(texts)
+            found = [UNKNOWN] * len(texts), [0.0] * len(texts), [False] * len(texts)
         else:
             found = shared.value.score(texts)
         return pa.StructArray.from_arrays(
-            [pa.array(found[0], pa.string()), pa.array(found[1], pa.float64())],
-            ["language", "probability"])
+            [pa.array(found[0], pa.string()), pa.array(found[1], pa.float64()),
+             pa.array(found[2], pa.bool_())], ["language", "probability", "fits"])
 
     return identify(text)
 

@@ -10,6 +10,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from pulselake.llm.decontaminate import covered, mark_contamination
 from pulselake.llm.language import LanguageModel, identify_language
 from pulselake.llm.packing import pack_documents
@@ -37,6 +38,18 @@ def test_language_of_unseen_texts(spark):
     assert {r.f.language for r in untrained.collect()} == {"und"}
 
 
+def test_texts_in_no_known_language_are_dropped(spark):
+    en = "the night and the river were long and we walked along the water until the morning came over the hills"
+    de = "die nacht und der fluss waren lang und wir gingen am wasser entlang bis der morgen über die hügel kam"
+    other = ["yö ja joki olivat pitkiä ja kävelimme veden äärellä kunnes aamu saapui kukkuloiden ylle",
+             "ночь и река были длинными и мы шли вдоль воды пока не наступило утро"]
+    kept = [en, de, "The river, the hills", "wir", "Ja"]
+    rows = [(en, "en")] * 20 + [(de, "de")] * 20 + [(t, None) for t in [*kept, *other, "12 !", None]]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = keep_known_languages(spark, docs, "").where("lang is null").collect()
+    assert sorted(r.text for r in found) == sorted(kept)
+
+
 def test_secrets(spark):
     # Credentials made up for the test.
     texts = ["Password = 'hunter22x' é token:abc", "AKIA" + "A1" * 10, "id " + "0f" * 13, None, "", "plain words only",
