@@ -3,7 +3,7 @@
 Patterns find assigned passwords and tokens, access key ids and long
 hexadecimal strings. Beyond them, a string next to a sensitive word is
 reported when it is new: compressed behind its surroundings and a dictionary
-of common identifiers, it still costs nearly its own length. Ordinary words,
+of common identifiers, it still costs as much as random characters. Ordinary words,
 names and paths repeat parts of either and compress well. Parts joined by dots
 are one string, a string on the next line is as close to the sensitive word as
 the one before it, and the body of a private key is a secret as a whole.
@@ -11,6 +11,7 @@ the one before it, and the body of a private key is a secret as a whole.
 
 from __future__ import annotations
 
+import math
 import re
 
 import pyarrow as pa
@@ -43,7 +44,11 @@ PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----\s*"
                          r"((?:[^-]|-(?!----))+)-----END ")
 NEARBY = 40
 CONTEXT = 200
-NOVELTY = 0.8
+#: A secret costs this share of what random characters of its alphabet need, and the coder's
+#: own bytes besides; ENOUGH bytes per character suffice for any.
+NOVELTY, CODER_BYTES, ENOUGH = 0.97, 4, 0.8
+HEX_DIGITS = re.compile(r"[0-9a-f]+|[0-9A-F]+")
+ALPHABETS = ((re.compile(r"[0-9]"), 10), (re.compile(r"[a-z]"), 26), (re.compile(r"[A-Z]"), 26))
 
 #: Identifiers that surround credentials in code and settings.
 IDENTIFIERS = (
@@ -62,6 +67,14 @@ def compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=9, dict_data=words, write_content_size=False)
 
 
+def random_cost(candidate: str) -> float:
+    """Bytes per character that random strings of a candidate's alphabet need at least."""
+    if HEX_DIGITS.fullmatch(candidate):
+        return 0.5
+    symbols = sum(1 for c in set(candidate) if not c.isalnum())
+    return math.log2(symbols + sum(n for some, n in ALPHABETS if some.search(candidate))) / 8
+
+
 def novelty(pack: zstandard.ZstdCompressor, around: str, candidate: str) -> float:
     """Bytes that a string adds to its compressed surroundings, per byte of its own."""
     known = around.encode("utf-8", "surrogatepass")
@@ -70,11 +83,12 @@ def novelty(pack: zstandard.ZstdCompressor, around: str, candidate: str) -> floa
 
 
 def is_novel(pack: zstandard.ZstdCompressor, text: str, start: int, end: int) -> bool:
-    """Whether a part of a text has letters and digits and costs nearly its own length."""
+    """Whether a part of a text has letters and digits and costs as much as random ones."""
     own = text[start:end]
     around = text[max(0, start - CONTEXT):start] + text[end:end + CONTEXT]
     return (any(c.isdigit() for c in own) and any(c.isalpha() for c in own)
-            and novelty(pack, around, own) >= NOVELTY)
+            and novelty(pack, around, own) >= min(
+                ENOUGH, NOVELTY * random_cost(own) + CODER_BYTES / len(own)))
 
 
 def private_keys(text: str) -> list[tuple[int, int]]:

@@ -62,6 +62,15 @@ def test_secrets(spark):
     assert [r.r for r in rows][:4] == ["[redacted]' é token:abc", "[redacted]", "id [redacted]", None]
 
 
+def test_long_and_plain_keys_are_secret(spark):
+    # Keys made up for the test, from random bytes.
+    made = random.Random(7)
+    keys = [base64.b64encode(made.randbytes(3000)).decode(), made.randbytes(32).hex().upper(), base64.b32encode(made.randbytes(200)).decode()]
+    texts = [f"the secret is {key} for now" for key in keys]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select(redact_secrets("text").alias("r")).collect()
+    assert [r.r for r in rows] == ["the secret is [redacted] for now"] * 3
+
+
 def test_whole_tokens_and_key_blocks_are_secret(spark):
     # Tokens and keys made up for the test, from random bytes.
     made = random.Random(5)
