@@ -5,8 +5,8 @@ hexadecimal strings. Beyond them, a string next to a sensitive word is
 reported when it is new: compressed behind its surroundings and a dictionary
 of common identifiers, it still costs as much as random characters. Ordinary words,
 names and paths repeat parts of either and compress well. Parts joined by dots
-are one string, a string on the next line is as close to the sensitive word as
-the one before it, and the body of a private key is a secret as a whole.
+are one string, as are the full lines of a wrapped one; a string on the next line
+is as close to the sensitive word as the one before it, and the body of a private key is a secret as a whole.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ BREAK = re.compile(r"\\|[ \t]*\\?\r?\n[ \t]*")
 #: The short last line of a string that was wrapped at FULL_LINE characters or more.
 LAST_LINE = re.compile(r"[ \t]*\r?\n[ \t]*[A-Za-z0-9+/][A-Za-z0-9+/_=-]{0,18}(?=[ \t]*(?:\r?\n|\Z))")
 FULL_LINE = 60
+#: Further full lines of a wrapped string.
+LINES = re.compile(rf"(?:(?:{BREAK.pattern})[A-Za-z0-9+/_=-]{{{FULL_LINE},}})*")
 PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----\s*"
                          r"((?:[^-]|-(?!----))+)-----END ")
 NEARBY = 40
@@ -84,7 +86,7 @@ def novelty(pack: zstandard.ZstdCompressor, around: str, candidate: str) -> floa
 
 def is_novel(pack: zstandard.ZstdCompressor, text: str, start: int, end: int) -> bool:
     """Whether a part of a text has letters and digits and costs as much as random ones."""
-    own = text[start:end]
+    own = "".join(text[start:end].split())
     around = text[max(0, start - CONTEXT):start] + text[end:end + CONTEXT]
     return (any(c.isdigit() for c in own) and any(c.isalpha() for c in own)
             and novelty(pack, around, own) >= min(
@@ -105,15 +107,20 @@ def secret_spans(pack: zstandard.ZstdCompressor, text: str) -> list[tuple[str, i
     spans += [("novel", *span) for span in private_keys(text)]
     taken = list(spans)
     near = done = -1  # ends of the last string near a sensitive word, and of the last secret
+    measured = -1  # end of the last string measured as a whole; its parts are measured alone
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
         if start < done or not (start < near or near >= 0 and BREAK.fullmatch(text, near, start)
                                 or SENSITIVE.search(text, max(0, start - NEARBY), start)):
             continue
-        near = PARTS.match(text, end).end()
+        whole = PARTS.match(text, end).end() if start >= measured else end
+        if start >= measured and whole - start >= FULL_LINE:
+            whole = LINES.match(text, whole).end()
+        near = max(near, whole)
         if any(a < end and start < b for _, a, b in taken):
             continue
-        if is_novel(pack, text, start, end) or near > end and is_novel(pack, text, start, near):
+        measured = max(measured, whole)
+        if is_novel(pack, text, start, end) or whole > end and is_novel(pack, text, start, whole):
             last = LAST_LINE.match(text, near) if near - start >= FULL_LINE else None
             done = last.end() if last else near
             spans.append(("novel", start, done))
