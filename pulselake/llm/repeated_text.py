@@ -222,7 +222,7 @@ def match(rows: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 def find_repeats(docs: DataFrame, path: str) -> DataFrame:
     """(id, twin, first, last): starts of strings that also start elsewhere."""
     found, entries = match(parse_documents(docs), f"{path}/phrases")
-    phrases = saved(cut_phrases(docs, entries), f"{path}/cut")
+    phrases = cut_phrases(docs, entries)
     for width in BLOCKS:
         more, phrases = match(saved(split_dictionary(phrases, width), f"{path}/{width}"),
                               f"{path}/blocks-{width}")
