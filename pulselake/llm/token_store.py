@@ -68,7 +68,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, id_col: str = "doc
     """Tokenize documents and write their ids in ascending order of the id column.
 
     A null or empty text is its end id alone. Null ids come first; rows with
-    equal ids follow one another, by text.
+    equal ids follow one another, by a hash of their text: Spark samples what it
+    sorts by, and whole texts would all pass through the driver.
     """
     key = docs.schema[id_col].dataType
     schema = T.StructType([
@@ -107,7 +108,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, id_col: str = "doc
         if keys:
             yield page()
 
-    (docs.select(id_col, text_col).orderBy(id_col, text_col)
+    (docs.select(id_col, text_col).orderBy(id_col, F.xxhash64(text_col))
      .mapInArrow(encode, schema).write.parquet(path))
 
 
