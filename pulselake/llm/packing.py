@@ -143,6 +143,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
                     pieces, waiting = last, sum(p.length for p in last)
         if pieces:
             yield rows(balance(pieces, capacity), schema.names)
+        tokenizer.clear()  # workers stay for later stages, which need the memory
 
     return docs.select(id_col, text_col).mapInArrow(pack, schema)
 
