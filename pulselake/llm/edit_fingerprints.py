@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -104,8 +105,7 @@ def compare(one: str, other: str) -> float:
     return float((own[places] == theirs[shared]).sum() / len(wanted))
 
 
-@F.arrow_udf(T.StringType())
-def fingerprint(texts: pa.Array) -> pa.Array:
+def known_fingerprints(texts: pa.Array) -> list[str]:
     """Fingerprint of each whole text; a null text counts as empty."""
     out = []
     for value in texts:
@@ -116,7 +116,13 @@ def fingerprint(texts: pa.Array) -> pa.Array:
                 _known.clear()
             _known[key] = fingerprint_text(text)
         out.append(_known[key])
-    return pa.array(out, pa.string())
+    return out
+
+
+@F.arrow_udf(T.StringType())
+def fingerprint(texts: pa.Array) -> pa.Array:
+    """Fingerprint of each whole text; a null text counts as empty."""
+    return pa.array(known_fingerprints(texts), pa.string())
 
 
 @F.arrow_udf(T.DoubleType())
@@ -160,13 +166,24 @@ def find_similar(queries: DataFrame, docs: DataFrame, id_col: str = "doc_id",
 def compare_edits(texts: DataFrame) -> DataFrame:
     """Fingerprints of documents and of their edited texts, and how alike they are.
 
-    Expects doc_id, text, edited_text and next_text.
+    Expects doc_id, text, edited_text and next_text; a null text counts as empty.
+    All is done in one pass over the texts, so that a task needs one worker.
     """
-    marked = texts.select(
-        "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-        F.sha2("edited_text", 256).alias("edited_sha256"), fingerprint("text").alias("fingerprint"),
-        fingerprint("edited_text").alias("edited_fingerprint"),
-        fingerprint("next_text").alias("next_fingerprint"))
-    return (marked.withColumn("near_edited", likeness("fingerprint", "edited_fingerprint"))
-            .withColumn("near_next", likeness("fingerprint", "next_fingerprint"))
-            .drop("next_fingerprint"))
+    schema = T.StructType([texts.schema["doc_id"]] + [
+        T.StructField(name, T.StringType()) for name in ("fingerprint", "edited_fingerprint")] + [
+        T.StructField(name, T.DoubleType()) for name in ("near_edited", "near_next")] + [
+        T.StructField("n_chars", T.LongType()), T.StructField("edited_sha256", T.StringType())])
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, edited, following = (known_fingerprints(batch.column(k)) for k in (1, 2, 3))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(own, pa.string()), pa.array(edited, pa.string()),
+                 pa.array(map(compare, own, edited), pa.float64()),
+                 pa.array(map(compare, own, following), pa.float64()), *batch.columns[4:]], schema.names)
+
+    text, edited = (F.coalesce(name, F.lit("")) for name in ("text", "edited_text"))
+    rows = texts.select("doc_id", "text", "edited_text", "next_text", F.length(text).cast("long"),
+                        F.sha2(edited, 256))
+    return rows.mapInArrow(compared, schema).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
