@@ -46,12 +46,27 @@ def next_states() -> list[bytes]:
     return tables
 
 
+@functools.cache
+def state_table() -> np.ndarray:
+    return np.frombuffer(b"".join(next_states()), np.uint8).reshape(256, PERIOD)
+
+
+@functools.cache
+def next_states_of_two() -> list[bytes]:
+    """The same for two bytes at once, by their little-endian number."""
+    return [first.translate(second) for second in next_states() for first in next_states()]
+
+
 def walk(data: bytes) -> np.ndarray:
     """Step at which the walk leaves each byte."""
-    state = 0
-    states = [state := table[state] for table in map(next_states().__getitem__, data)]
-    states = np.array([0, *states], np.int64)
-    return np.cumsum((states[1:] - states[:-1] - 1) % PERIOD + 1)
+    state, values = 0, np.frombuffer(data, np.uint8)
+    pairs = np.frombuffer(data, "<u2", len(data) // 2).tolist()
+    after = [state := table[state] for table in map(next_states_of_two().__getitem__, pairs)]
+    states = np.zeros(len(data) + 1, np.uint8)
+    states[2::2] = np.frombuffer(bytes(after), np.uint8)
+    states[1::2] = state_table()[values[::2], states[:-1:2]]
+    # One byte holds a step modulo PERIOD, so differences wrap as they should.
+    return np.cumsum((states[1:] - states[:-1] - np.uint8(1)).astype(np.int64) + 1)
 
 
 def step_hashes(steps: np.ndarray) -> np.ndarray:
