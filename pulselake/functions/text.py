@@ -86,6 +86,13 @@ def utc_date(c: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
 
 
+def utc_micros(c: Column | str) -> Column:
+    """Microseconds since 1970 of a TIMESTAMP_NTZ read as UTC, whatever the session time zone."""
+    c = _col(c)
+    minutes = F.unix_date(c.cast("date")).cast("long") * 1440 + F.hour(c) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def null_tokens(c: Column | str, tokens: Iterable[str]) -> Column:
     """Null where the text is one of the given tokens."""
     tokens = list(tokens)

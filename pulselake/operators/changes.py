@@ -39,23 +39,37 @@ def route_changes(records: DataFrame) -> DataFrame:
     return records.withColumn("branch", branch)
 
 
-def record_key(event_id: str = "event_id") -> Column:
+def _entries(image: str) -> Column:
+    """An image as a list that doesn't depend on the order of its entries."""
+    return F.array_sort(F.transform(F.map_entries(image), lambda e: F.struct(
+        e["key"], F.array_sort(F.map_entries(e["value"])))))
+
+
+def record_key() -> Column:
     """Identity of a record across deliveries: its event id, or for records
-    without one, their delivery and position (so a repeated delivery of the
-    same batch still counts once)."""
-    return F.coalesce(F.col(event_id),
+    without one a hash of all their fields. So a copy sent again under a new
+    batch counts once, while records that differ in anything are kept apart.
+    An image that was not read (an INSERT has no old one) is left out."""
+    fields = F.struct("event_name", "event_source", "created_epoch", "sequence_number",
+                      _entries("new_image").alias("new"), _entries("old_image").alias("old"))
+    return F.when(F.col("event_id").isNotNull(), F.col("event_id")).otherwise(
+        F.concat(F.lit("~"), F.sha2(F.to_json(fields, {"ignoreNullFields": "false"}), 256)))
+
+
+def kept_record_key() -> Column:
+    """Identity of a record among change rows, of which each record is kept once."""
+    return F.coalesce(F.col("change_id"),
                       F.concat_ws("#", F.lit("~"), F.col("batch_id"), F.col("position")))
 
 
 def first_delivered(records: DataFrame) -> DataFrame:
-    """One record per event id: the one delivered first (delivered_at, then
-    batch_id, then position). Records without an event id are all kept."""
+    """One record per :func:`record_key`, which is added: the one delivered
+    first (delivered_at, then batch_id, then position)."""
     cols = records.columns
-    key = record_key()
     order = F.struct("delivered_at", "batch_id", "position")
-    return (records.groupBy(key.alias("__key"))
+    return (records.groupBy(record_key().alias("record_key"))
             .agg(F.min_by(F.struct(*cols), order).alias("__r"))
-            .select("__r.*"))
+            .select("__r.*", "record_key"))
 
 
 def last_tag(tag_map: Column) -> Column:
@@ -130,14 +144,14 @@ def change_rows(valid: DataFrame) -> DataFrame:
             .otherwise(F.array(old_row)))
     out = valid.select(
         F.col("event_id").alias("change_id"), "table_name", "event_name", "created_epoch",
-        "sequence_number", "batch_id", "position", "delivered_at", F.inline(rows))
+        "sequence_number", "batch_id", "position", "delivered_at", "record_key", F.inline(rows))
     return out.select(
         "change_id", "table_name", "event_name", "event_type",
         "created_epoch", epoch_seconds_to_time("created_epoch").alias("created_at"),
         "sequence_number",
         F.col("sequence_number").try_cast("decimal(38,0)").alias("seq_num"),
         F.when(F.col("event_type") == "REMOVE", 0).otherwise(1).alias("event_rank"),
-        "attrs", "batch_id", "position", "delivered_at")
+        "attrs", "batch_id", "position", "delivered_at", "record_key")
 
 
 FLAT_COLUMNS = ["change_id", "table_name", "event_name", "event_type", "created_at",

@@ -18,7 +18,8 @@ from pulselake.operators.changes import unwrap, valid_records
 
 
 def heart_rate_readings(prepared: DataFrame) -> DataFrame:
-    """Valid original INSERT records whose new image has ``heart_rate``."""
+    """Valid original INSERT records whose new image has ``heart_rate``, with
+    their ``record_key``, which tells readings without a change id apart."""
     ins = valid_records(prepared).filter(
         (F.col("branch") == "INSERT") & F.map_contains_key("new_image", F.lit("heart_rate")))
     a = unwrap("new_image")
@@ -27,7 +28,7 @@ def heart_rate_readings(prepared: DataFrame) -> DataFrame:
         a["user_id"].alias("user_id"), a["activity"].alias("activity"),
         a["duration"].alias("duration"), a["calories"].alias("calories"),
         a["heart_rate"].cast("int").alias("heart_rate"),
-        epoch_seconds_to_time("created_epoch").alias("created_at"))
+        epoch_seconds_to_time("created_epoch").alias("created_at"), "record_key")
 
 
 def classify_heart_rate(readings: DataFrame, threshold: int = config.HIGH_HEART_RATE) -> DataFrame:
@@ -148,7 +149,7 @@ def heart_rate_alerts(classified: DataFrame, subject: str = config.ALERT_SUBJECT
             .select("change_id", user.alias("user_id"), "heart_rate",
                     F.lit(subject).alias("subject"),
                     fill_template(template, user, F.col("heart_rate").cast("string"))
-                    .alias("message")))
+                    .alias("message"), "record_key"))
 
 
 def advice_coverage(advice: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake import config
+from pulselake.functions.text import utc_micros
+from pulselake.operators.running import Total, running_totals
 
 
 def with_profile(per_user: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -183,3 +185,63 @@ def workout_streaks(workouts: DataFrame) -> DataFrame:
                     F.col("b.streak_days").cast("long").alias("longest_streak"),
                     F.col("b.streak_start").alias("streak_start"),
                     F.col("b.streak_end").alias("streak_end")))
+
+
+#: Time that a task looks at together when it adds up the readings of one account.
+READING_DAYS = 7
+
+
+def unusual_heart_rates(workouts: DataFrame, min_readings: int = 10, factor: float = 3.0) -> DataFrame:
+    """Workouts whose heart rate is far above the user's earlier ones in the same activity.
+
+    Far is more than ``factor`` standard deviations above the mean. Counts, sums
+    and sums of squares of earlier readings are whole numbers, so no precision is
+    lost, and are carried from one part of time to the next: an account may have
+    any number of readings. Workouts at the very same time don't count as earlier.
+    """
+    readings = workouts.where("heart_rate IS NOT NULL AND timestamp IS NOT NULL").select(
+        "user_id", "timestamp", "activity", "heart_rate", utc_micros("timestamp").alias("at")).checkpoint()
+    rate = F.col("heart_rate").cast("decimal(10,0)")
+    found = running_totals(
+        readings, ["user_id", "activity"], "at", F.floor(F.col("at") / (READING_DAYS * 86_400_000_000)),
+        {"earlier_readings": Total(F.lit(1)), "sum": Total(rate), "squares": Total(rate * rate)}, before=True)
+    n, total = F.col("earlier_readings"), F.col("sum").cast("decimal(38,0)")
+    spread = F.sqrt((n.cast("decimal(19,0)") * F.col("squares") - total * total).cast("double")) / n
+    return (found.where(n >= max(min_readings, 1))
+            .withColumns({"usual": total.cast("double") / n, "spread": spread})
+            .where(F.col("heart_rate") > F.col("usual") + factor * F.col("spread"))
+            .select("user_id", "timestamp", "activity", "heart_rate", n.cast("long").alias("earlier_readings"),
+                    "usual", "spread"))
+
+
+def retention_cohorts(workouts: DataFrame) -> DataFrame:
+    """How many users of each starting week still work out in the weeks after.
+
+    Rows are first reduced to one per user and week, so windows stay small.
+    """
+    week = F.trunc(F.col("timestamp").cast("date"), "week")
+    weeks = workouts.where("timestamp IS NOT NULL").select("user_id", week.alias("week")).distinct()
+    start = F.min("week").over(Window.partitionBy("user_id"))
+    active = (weeks.withColumn("cohort", start)
+              .groupBy("cohort", (F.datediff("week", "cohort") / 7).cast("int").alias("week_number"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    size = F.max(F.when(F.col("week_number") == 0, F.col("active_users"))).over(Window.partitionBy("cohort"))
+    return (active.withColumn("cohort_size", size)
+            .select("cohort", "week_number", "cohort_size", "active_users",
+                    (F.col("active_users") / F.col("cohort_size")).alias("retention")))
+
+
+def shared_account_share(workouts: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each account's share of all workouts and of all posts, to spot shared accounts.
+
+    Posts without a user id belong to no account but count among all posts.
+    """
+    count = lambda name: F.count(F.when(F.col("source") == name, 1))
+    rows = workouts.select("user_id", F.lit("workout").alias("source")).unionByName(
+        posts.select(F.nullif("user_id", F.lit("")).alias("user_id"), F.lit("post").alias("source")))
+    accounts = (rows.groupBy("user_id").agg(count("workout").alias("workouts"), count("post").alias("posts"))
+                .checkpoint())
+    every = accounts.agg(F.sum("workouts").alias("workouts"), F.sum("posts").alias("posts")).first()
+    share = lambda name: (F.col(name) / F.lit(every[name] or None).cast("double"))
+    return accounts.where("user_id IS NOT NULL").select(
+        "user_id", "workouts", share("workouts").alias("workout_share"), "posts", share("posts").alias("post_share"))

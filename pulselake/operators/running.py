@@ -18,16 +18,20 @@ from pyspark.sql import functions as F
 
 
 class Total(NamedTuple):
-    """What to gather: sums, or exclusive ors of 64-bit values."""
+    """What to gather: sums, exclusive ors of 64-bit values, or the greatest value."""
 
     value: Column
     exclusive_or: bool = False
+    greatest: bool = False
 
     def over_rows(self) -> Column:
-        gathered = F.bit_xor(self.value) if self.exclusive_or else F.sum(self.value)
-        return gathered
+        if self.greatest:
+            return F.max(self.value)
+        return F.bit_xor(self.value) if self.exclusive_or else F.sum(self.value)
 
     def joined(self, one: Column, other: Column) -> Column:
+        if self.greatest:
+            return F.greatest(one, other)
         one, other = F.coalesce(one, F.lit(0)), F.coalesce(other, F.lit(0))
         return one.bitwiseXOR(other) if self.exclusive_or else add(one, other)
 
@@ -48,7 +52,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: str, part: Colum
     earlier = every.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = gathered.select(
         *[F.col(key).alias(f"_key_{key}") for key in keys], F.col("_part").alias("_carried_part"),
-        *[Total(F.col(f"_{name}"), total.exclusive_or).over_rows().over(window).alias(f"{label}{name}")
+        *[total._replace(value=F.col(f"_{name}")).over_rows().over(window).alias(f"{label}{name}")
           for name, total in totals.items() for label, window in (("_before_", earlier), ("whole_", every))])
     same = reduce(and_, [rows[key].eqNullSafe(carried[f"_key_{key}"]) for key in keys],
                   rows["_part"].eqNullSafe(carried["_carried_part"]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pulselake import config
 from pulselake.functions.text import iso_local_time, strict_int
-from pulselake.operators.changes import record_key
+from pulselake.operators.changes import kept_record_key
 
 
 def key_array(keys: Mapping[str, Sequence[str]]) -> Column:
@@ -141,7 +141,7 @@ def workout_change_summary(rows: DataFrame) -> DataFrame:
     """
     w = keyed(rows, {"workout_log": ("user_id", "timestamp")})
     per_record = (w.groupBy(F.get("key", 0).alias("user_id"), F.get("key", 1).alias("item_timestamp"),
-                            record_key("change_id"))
+                            kept_record_key())
                   .agg(F.first("event_name").alias("event_name"),
                        F.min("created_at").alias("created_at"),
                        F.max_by("event_type", change_order()).alias("last_type"),

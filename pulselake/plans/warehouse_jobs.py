@@ -60,7 +60,7 @@ def write_staging_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stages the feed's change rows, then stages the same load again (as a
     retry would), and reads the staging area back."""
     root = workspace(spark, "staging")
-    rows = inputs.change_rows(spark, base_dir)
+    rows = inputs.change_rows(spark, base_dir).checkpoint()
     write_staging(rows, root, load_id="feed")
     write_staging(rows, root, load_id="feed")
     return read_staged(spark, root).select(
@@ -79,9 +79,11 @@ def write_warehouse_job(spark: SparkSession, base_dir: str,
     return wh.read_written(spark, path, wh.CURRENT_SCHEMA)
 
 
-def compact_warehouse_job(spark: SparkSession, base_dir: str, target_files: int = 4) -> DataFrame:
+def compact_warehouse_job(spark: SparkSession, base_dir: str,
+                          target_bytes: int = wh.FILE_BYTES) -> DataFrame:
     path = f"{workspace(spark, 'compact')}/data"
-    wh.compact_warehouse(inputs.legacy_snapshot(spark, base_dir), path, target_files)
+    size = wh.folder_bytes(spark, table_path(base_dir, inputs.WAREHOUSE_ROWS_TABLE))
+    wh.compact_warehouse(inputs.legacy_snapshot(spark, base_dir), path, -(-size // target_bytes) or 1)
     return spark.read.parquet(path).select(*wh.LEGACY_COLUMNS)
 
 
