@@ -89,8 +89,9 @@ def read_staging(staged: DataFrame, table: str | None = "workout_log",
                          F.posexplode_outer("rows").alias("pos", "values"))
     rows = rows.filter(F.col("pos").isNotNull())
     tokens = list(null_values)
+    # Of columns with one name the first counts; a map takes a key only once.
     pairs = F.filter(F.arrays_zip(F.col("header").alias("k"), F.col("values").alias("v")),
-                     lambda e: e["k"].isNotNull())
+                     lambda e, at: F.array_position("header", e["k"]) == at + 1)
     entries = F.transform(pairs, lambda e: F.struct(e["k"].alias("key"),
                                                      null_tokens(e["v"], tokens).alias("value")))
     return rows.select(
@@ -100,61 +101,52 @@ def read_staging(staged: DataFrame, table: str | None = "workout_log",
         F.map_from_entries(entries).alias("attrs"))
 
 
-# Layout of the files this package stages.
-STAGED_SCHEMA = T.StructType([
+# Layout of the files this package stages. The row is a JSON object, in which nulls, empty
+# text and line breaks are told apart; the columns before it are for people who look into a file.
+_ROW = T.StructType([
     T.StructField("change_id", T.StringType()),
-    T.StructField("event_type", T.StringType()),
-    T.StructField("created_text", T.StringType()),
-    T.StructField("attrs_json", T.StringType()),
     T.StructField("table_name", T.StringType()),
+    T.StructField("event_name", T.StringType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("created", T.StringType()),
+    T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
+])
+STAGED_SCHEMA = T.StructType([
+    T.StructField("event_type", T.StringType()),
+    T.StructField("created", T.StringType()),
+    T.StructField("row", T.StringType()),
+    T.StructField("table_folder", T.StringType()),
     T.StructField("event_folder", T.StringType()),
     T.StructField("load_id", T.StringType()),
 ])
 
-_CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "quote": '"',
-    "nullValue": "\\N",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
-}
+_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_staging(rows: DataFrame, path: str, load_id: str) -> None:
     """Stage change rows (with ``created_epoch`` and ``attrs``) as headed CSV
-    under ``table_name=<t>/event_folder=<e>/load_id=<id>``.
+    under ``table_folder=<t>/event_folder=<e>/load_id=<id>``.
 
     ``event_folder`` is the lower-cased original event, so both halves of a
     modify land in ``modify``. Writing the same load again replaces only that
     load's folders, so a retried batch is staged once and earlier loads are
-    never rewritten.
+    never rewritten. A row is one line, so large files can be read in parts.
     """
-    out = rows.select(
-        "change_id", "event_type",
-        F.col("created_epoch").cast("string").alias("created_text"),
-        F.to_json("attrs").alias("attrs_json"),
-        "table_name",
-        F.lower("event_name").alias("event_folder"),
-        F.lit(load_id).alias("load_id"))
-    spark = rows.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (out.write.mode("overwrite").partitionBy("table_name", "event_folder", "load_id")
-         .options(**_CSV_OPTIONS).csv(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    created = F.col("created_epoch").cast("string")
+    row = F.struct("change_id", "table_name", "event_name", "event_type", created.alias("created"), "attrs")
+    out = rows.select("event_type", created.alias("created"), F.to_json(row).alias("row"),
+                      F.col("table_name").alias("table_folder"),
+                      F.lower("event_name").alias("event_folder"), F.lit(load_id).alias("load_id"))
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("table_folder", "event_folder", "load_id").options(**_CSV_OPTIONS).csv(path))
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
     """Read back what ``write_staging`` wrote."""
-    df = spark.read.schema(STAGED_SCHEMA).options(**_CSV_OPTIONS).csv(path)
-    attrs = F.from_json("attrs_json", T.MapType(T.StringType(), T.StringType()))
-    return df.select(
-        "table_name", "event_folder", "load_id", "change_id", "event_type",
-        F.col("created_text").try_cast("decimal(20,6)").alias("created_epoch"),
-        epoch_text_to_time("created_text").alias("created_at"),
-        attrs.alias("attrs"))
+    staged = spark.read.schema(STAGED_SCHEMA).options(**_CSV_OPTIONS).csv(path)
+    row = F.from_json("row", _ROW)
+    return staged.select(row.alias("r"), "load_id").select(
+        "r.table_name", F.lower("r.event_name").alias("event_folder"), "load_id", "r.change_id",
+        "r.event_type", F.col("r.created").try_cast("decimal(20,6)").alias("created_epoch"),
+        epoch_text_to_time("r.created").alias("created_at"), "r.attrs")

@@ -21,6 +21,9 @@ from pulselake import config
 
 SNAPSHOTS = "snapshots"
 
+# Size that compacted files should have.
+FILE_BYTES = 512 << 20
+
 # Columns of the snapshot the legacy job left: all text.
 LEGACY_COLUMNS = ("user_id", "timestamp", "username", "activity", "duration", "calories",
                   "heart_rate", "ai_summary", "EventType", "created_at", "EventId")
@@ -63,6 +66,12 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files of a snapshot."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def read_warehouse(spark: SparkSession, path: str,
                    schema: T.StructType = LEGACY_SCHEMA) -> DataFrame:
     """Read a snapshot, columns merged by name across files. An absent or

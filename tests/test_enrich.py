@@ -111,16 +111,17 @@ def test_alerts_per_user_day_and_coverage(spark):
     assert cov == {("2024-03-09", True): (2, 0, 0.0), ("2024-03-09", False): (1, 1, 1.0)}
 
 
-def test_alerts_without_change_id_are_kept_apart_and_sent_once(spark, scratch):
-    alerts = spark.createDataFrame(
-        [(None, "u1", 190, "s", "m1"), (None, "u2", 200, "s", "m2"), (None, "u2", 200, "s", "m2"),
-         ("c1", "u3", 181, "s", "m3")],
-        "change_id string, user_id string, heart_rate int, subject string, message string")
+def test_records_without_id_alert_once_each(spark, scratch):
+    """Two records whose alerts read alike are two; a copy sent again, also with its
+    attributes in another order, is none."""
+    def insert(minutes, turned=False):
+        image = tagged(user_id="u1", duration=minutes, heart_rate=190)
+        return record(None, "INSERT", "workout_log", 1, new=dict(reversed(image.items())) if turned else image)
     path = f"{scratch}/outbox"
-    append_alerts(alerts, path)
-    append_alerts(alerts, path)
-    got = sorted((r.change_id or "", r.message) for r in read_outbox(spark, path).collect())
-    assert got == [("", "m1"), ("", "m2"), ("c1", "m3")]
+    for deliveries in ([(1, T0, [insert(10), insert(20)])], [(2, T0, [insert(20, turned=True)]), (1, T0, [insert(10), insert(20)])]):
+        readings = enrich.heart_rate_readings(changes.prepared_records(batches(spark, deliveries)))
+        append_alerts(enrich.heart_rate_alerts(enrich.classify_heart_rate(readings)), path)
+    assert [(r.change_id, r.user_id, r.heart_rate) for r in read_outbox(spark, path).collect()] == [(None, "u1", 190)] * 2
 
 
 def test_reply_with_text_behind_the_document_is_broken(spark):

@@ -63,6 +63,18 @@ def test_change_stream_survives_restart(spark, scratch):
     assert advised["a5"] and advised["a2"] and advised["a3"] is None
 
 
+def test_records_without_id_in_the_stream(spark, scratch):
+    """Each gets its advice and alerts once, also if a later batch sends it again."""
+    base, root = f"{scratch}/raw", f"{scratch}/out"
+    two = [record(None, "INSERT", "workout_log", 1, new=_workout("u1", day, 190)) for day in (1, 2)]
+    for deliveries in ([(1, T0, two)], [(2, T0, two[1:])]):
+        _land(spark, base, deliveries)
+        feed_stream.run_change_stream(spark, base, root)
+    assert feed_stream.streamed_alerts(spark, root).count() == 2
+    rows = feed_stream.streamed_rows(spark, root).collect()
+    assert len(rows) == 2 and all(r.ai_summary for r in rows)
+
+
 def test_live_workouts_stream_equals_batch_replay(spark, scratch):
     base, root = f"{scratch}/raw", f"{scratch}/live"
     _land(spark, base, FIRST)

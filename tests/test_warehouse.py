@@ -27,12 +27,17 @@ def test_staging_reads_back_exactly(spark, scratch):
         ("c1", "workout_log", "MODIFY", "REMOVE", Decimal("1709290000.5"), {"user_id": "u1"}),
         ("c1", "workout_log", "MODIFY", "INSERT", Decimal("1709290000.5"), odd),
         ("c2", "users", "INSERT", "INSERT", None, {}),
+        ("", "", "INSERT", "INSERT", None, {"": "\r\n"}), ("\\N", "\\N", "REMOVE", "REMOVE", None, {"a,\"b": " x "}),
+        (None, "a/b=c", "INSERT", "INSERT", Decimal("-1.000001"), {"\u2028": '""'}),
     ], ROW_SCHEMA)
     path = f"{scratch}/staging"
     write_staging(rows, path, "load-1")
     write_staging(rows, path, "load-1")
     back = {(r.change_id, r.event_type): r for r in read_staged(spark, path).collect()}
-    assert len(back) == 3
+    assert len(back) == 6
+    written = [(r.change_id, r.table_name, r.event_type, r.created_epoch, r.attrs) for r in rows.collect()]
+    assert sorted(written, key=repr) == sorted(
+        ((r.change_id, r.table_name, r.event_type, r.created_epoch, r.attrs) for r in back.values()), key=repr)
     assert back[("c1", "INSERT")].attrs == odd
     assert back[("c1", "INSERT")].event_folder == "modify"
     assert back[("c1", "REMOVE")].created_epoch == Decimal("1709290000.5")
@@ -96,3 +101,8 @@ def test_long_field_is_read_whole(spark):
     body = "user_id,username\nu1," + "x" * 200_000 + "\n"
     files = spark.createDataFrame([("staging/workout_log/insert/a.csv", body)], "path string, body string")
     assert [len(r.attrs["username"]) for r in read_staging(files).collect()] == [200_000]
+
+
+def test_first_of_columns_with_one_name_counts(spark):
+    files = spark.createDataFrame([("staging/workout_log/insert/a.csv", "a,b,a\n1,2,3\n")], "path string, body string")
+    assert [r.attrs for r in read_staging(files).collect()] == [{"a": "1", "b": "2"}]
