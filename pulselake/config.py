@@ -62,5 +62,6 @@ STAGED_WORKOUT_COLUMNS = ("user_id", "timestamp", "username", "activity", "durat
                           "heart_rate", "ai_summary", "EventType", "created_at", "EventId",
                           "verified")
 
-# Catalog name of the warehouse table.
+# Catalog names of the warehouse of live workouts and of that of all changes, whose columns differ.
 WAREHOUSE_TABLE = "workouts_warehouse"
+HISTORY_TABLE = "workouts_history"

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pulselake import config
 from pulselake.functions.text import epoch_text_to_time, iso_local_time, null_tokens, strict_int
 from pulselake.operators import unions
-from pulselake.operators.warehouse_rows import history_join, staged_text_rows
+from pulselake.operators.erasure import erase_removed_users, removed_users
+from pulselake.operators.warehouse_rows import (feed_change_rows, history_join, legacy_change_rows,
+                                                staged_text_rows)
 from pulselake.plans import inputs
 from pulselake.session import workspace
 from pulselake.sources import warehouse as wh
@@ -164,7 +166,7 @@ def replace_warehouse_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refresh_warehouse_history(spark: SparkSession, base_dir: str, root: str,
                               previous: DataFrame | None = None,
-                              name: str = config.WAREHOUSE_TABLE) -> DataFrame:
+                              name: str = config.HISTORY_TABLE) -> DataFrame:
     """History-mode load: every staged workout change row joined to every
     staged user change row, united with the previous snapshot, each distinct
     row once, written as a new snapshot."""
@@ -179,3 +181,12 @@ def refresh_warehouse_history(spark: SparkSession, base_dir: str, root: str,
 
 def refresh_warehouse_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh_warehouse_history(spark, base_dir, workspace(spark, "history"))
+
+
+def erase_removed_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write posts, staging area and old snapshot anew without users who removed
+    their profile, and report what was erased."""
+    root, staged = workspace(spark, "erasure"), inputs.staged_files(spark, base_dir)
+    changes = legacy_change_rows(staged).unionByName(feed_change_rows(inputs.change_rows(spark, base_dir)))
+    return erase_removed_users(removed_users(changes), inputs.posts(spark, base_dir), staged,
+                               inputs.legacy_snapshot(spark, base_dir), root)

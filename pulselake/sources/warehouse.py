@@ -105,6 +105,12 @@ def new_snapshot_path(root: str) -> str:
     return f"{root.rstrip('/')}/{SNAPSHOTS}/{stamp}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a snapshot was written to its end."""
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
 def committed_snapshots(spark: SparkSession, root: str) -> list[str]:
     """Paths of committed snapshots under ``root``, oldest first."""
     fs, p = _fs(spark, f"{root.rstrip('/')}/{SNAPSHOTS}")
@@ -112,10 +118,9 @@ def committed_snapshots(spark: SparkSession, root: str) -> list[str]:
         return []
     out = []
     for status in fs.listStatus(p):
-        if status.isDirectory():
-            sp = status.getPath()
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sp, "_SUCCESS")):
-                out.append(sp.toString())
+        path = status.getPath().toString()
+        if status.isDirectory() and is_committed(spark, path):
+            out.append(path)
     return sorted(out)
 
 
