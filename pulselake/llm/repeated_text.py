@@ -199,7 +199,7 @@ def same_document(a: DataFrame, b: DataFrame) -> Column:
 
 def saved(frame: DataFrame, path: str) -> DataFrame:
     """Write a table once, so that later steps neither repeat it nor lose it."""
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.parquet(path)
 
 
