@@ -65,3 +65,6 @@ STAGED_WORKOUT_COLUMNS = ("user_id", "timestamp", "username", "activity", "durat
 # Catalog names of the warehouse of live workouts and of that of all changes, whose columns differ.
 WAREHOUSE_TABLE = "workouts_warehouse"
 HISTORY_TABLE = "workouts_history"
+
+# Catalog name of the old snapshot with inferred types.
+TYPED_SNAPSHOT_TABLE = "workouts_snapshot"

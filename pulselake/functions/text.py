@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 _ASCII_SPACE = "[ \\t\\n\\x0B\\f\\r]"
 # Characters Python's str.strip() removes: Unicode white space plus the
 # information separators U+001C to U+001F.
-_UNICODE_SPACE = (
+UNICODE_SPACE = (
     "[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x85\\xA0\\u1680\\u2000-\\u200A"
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
@@ -37,7 +37,7 @@ def strip_ascii(c: Column | str) -> Column:
 
 def strip_unicode(c: Column | str) -> Column:
     """Remove leading and trailing white space of any script."""
-    return F.regexp_replace(_col(c), f"^{_UNICODE_SPACE}+|{_UNICODE_SPACE}+\\z", "")
+    return F.regexp_replace(_col(c), f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+\\z", "")
 
 
 def strict_int(c: Column | str) -> Column:

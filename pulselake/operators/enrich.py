@@ -84,20 +84,28 @@ _REPLY = T.StructType([T.StructField("content", T.ArrayType(
     T.StructType([T.StructField("text", T.StringType())])))])
 
 
-def _reply(body: str) -> Column:
-    items = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(_REPLY))
+# What a reply cost and why the model stopped.
+_USAGE = T.StructType([
+    T.StructField("usage", T.StructType([
+        T.StructField("input_tokens", T.LongType()), T.StructField("output_tokens", T.LongType())])),
+    T.StructField("stop_reason", T.StringType())])
+
+
+def _reply(body: str, schema: T.StructType = _REPLY) -> Column:
+    items = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(schema))
     return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
 
 
-def parse_advice(replies: DataFrame) -> DataFrame:
+def parse_advice(replies: DataFrame, *extra: Column) -> DataFrame:
     """Advice text of each distinct reply: the first content item's text with
-    surrounding white space removed; null for broken or empty replies."""
+    surrounding white space removed; null for broken or empty replies.
+    ``extra`` adds columns worked out from the reply."""
     replies = replies.dropDuplicates(["reply_id"])
     parsed = _reply("body")
     first = F.try_element_at(parsed["content"], F.lit(1))
     advice = strip_unicode(first["text"])
     return (replies.select("reply_id", "event_id", "attempt", "status_code",
-                           advice.alias("advice"), "replied_at")
+                           advice.alias("advice"), "replied_at", *extra)
             .withColumn("ok", F.coalesce(F.col("advice").isNotNull() & (F.col("status_code") == 200),
                                          F.lit(False))))
 
@@ -194,3 +202,26 @@ def model_call_health_daily(parsed_replies: DataFrame) -> DataFrame:
                           & ~status.between(500, 599)).alias("other_failures"),
                  count_if(F.col("attempt") > 1).alias("retries"))
             .withColumn("usable_share", F.col("usable") / F.col("calls")))
+
+
+def advice_cost_daily(replies: DataFrame, classified: DataFrame) -> DataFrame:
+    """Tokens spent, advice cut short by the token limit and waits, per UTC day and risk class.
+
+    Every distinct reply counts, whatever its status; its risk class is null if
+    it answers no reading. A body that doesn't state its tokens adds none. The
+    wait is from the reading to a usable reply.
+    """
+    parsed = parse_advice(replies, _reply("body", _USAGE).alias("spent")).select(
+        F.col("event_id").alias("change_id"), "replied_at", "ok", "spent")
+    readings = classified.where("change_id IS NOT NULL").select("change_id", "is_high", "created_at")
+    wait = (F.unix_micros("replied_at") - F.unix_micros("created_at")) / 1_000_000
+
+    def tokens(kind):
+        return F.coalesce(F.sum(f"spent.usage.{kind}"), F.lit(0)).alias(kind)
+
+    return (parsed.join(readings, "change_id", "left")
+            .groupBy(utc_date("replied_at").alias("day"), "is_high")
+            .agg(F.count(F.lit(1)).alias("replies"), F.count_if("ok").alias("usable"),
+                 tokens("input_tokens"), tokens("output_tokens"),
+                 F.count_if(F.col("spent.stop_reason") == "max_tokens").alias("cut_short"),
+                 F.avg(F.when(F.col("ok"), wait)).alias("mean_wait")))

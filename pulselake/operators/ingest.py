@@ -7,7 +7,9 @@ Repeated posts (same ``submission_id``) are copies and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake import config
@@ -80,14 +82,15 @@ def rejected_submissions(checked: DataFrame) -> DataFrame:
     return checked.filter(F.size("reasons") > 0).select(*RAW_COLUMNS, "reasons")
 
 
-def accepted_records(checked: DataFrame, width: int = config.USER_ID_HEX_DIGITS) -> DataFrame:
-    """Typed workout records of accepted posts."""
+def accepted_records(checked: DataFrame, width: int = config.USER_ID_HEX_DIGITS,
+                     extra: Sequence[Column] = ()) -> DataFrame:
+    """Typed workout records of accepted posts, plus ``extra`` columns."""
     ok = fill_user_id(checked.filter(F.size("reasons") == 0), width)
     return ok.select(
         "submission_id", "user_id", "username", activity_of().alias("activity"),
         form_int("duration").alias("duration"), form_int("calories").alias("calories"),
         form_int("heart_rate").alias("heart_rate"),
-        F.col("received_at").alias("timestamp"))
+        F.col("received_at").alias("timestamp"), *extra)
 
 
 def stamp_ingest_time(posts: DataFrame) -> DataFrame:

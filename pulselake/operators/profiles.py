@@ -90,3 +90,32 @@ def gym_usage_monthly(workouts: DataFrame) -> DataFrame:
     return members.groupBy("month", "home_gym").agg(
         F.sum("workouts").alias("workouts"), F.count("user_id").alias("members"),
         F.sum("minutes").alias("total_minutes"))
+
+
+def gym_peak_load(workouts: DataFrame) -> DataFrame:
+    """The busiest moment of each home gym and day: most workouts under way at once.
+
+    A workout is logged when it ends and is under way from ``duration`` minutes
+    before that, its end excluded. ``workouts`` come from :func:`with_valid_profile`;
+    durations that aren't from 1 to 1440 minutes are taken for typing errors. A
+    gym's starts and ends are added up hour by hour, so a busy day spans many tasks.
+    """
+    end = utc_micros("timestamp")
+    spans = workouts.where("duration BETWEEN 1 AND 1440").select(
+        "home_gym", (end - F.col("duration").cast("long") * 60_000_000).alias("start"), end.alias("end"))
+    days = spans.select("home_gym", "start", "end", F.explode(F.sequence(
+        F.floor(F.col("start") / DAY_MICROS), F.floor((F.col("end") - 1) / DAY_MICROS))).alias("day"))
+    midnight = F.col("day") * DAY_MICROS
+    moments = F.array(
+        F.struct((F.greatest("start", midnight) - midnight).alias("at"), F.lit(1).alias("change")),
+        F.struct((F.least("end", midnight + DAY_MICROS) - midnight).alias("at"), F.lit(-1).alias("change")))
+    changes = (days.select("home_gym", "day", F.inline(moments))
+               .groupBy("home_gym", "day", "at").agg(F.sum("change").alias("change")).checkpoint())
+    found = running_totals(changes, ["home_gym", "day"], "at", F.floor(F.col("at") / 3_600_000_000),
+                           {"under_way": Total(F.col("change"))})
+    peak = F.max(F.struct("under_way", (-F.col("at")).alias("before")))
+    return found.groupBy("home_gym", "day").agg(peak.alias("peak")).select(
+        "home_gym", F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        F.col("peak.under_way").alias("peak"),
+        F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(CAST(day AS INT), 0, 0, "
+               "CAST(-peak.before AS DECIMAL(18, 0)) / 1000000)").alias("peak_at"))

@@ -48,6 +48,21 @@ def replay_live(rows: DataFrame, order: Column, payload: Sequence[str]) -> DataF
             .select("table_name", "key", *[F.col(f"__last.{p}").alias(p) for p in payload]))
 
 
+def replay_twice(rows: DataFrame, keys: Sequence[str], order: Column, payload: Sequence[str],
+                 early: Column) -> DataFrame:
+    """Each key's live row over all rows (``now``) and over the ``early`` ones (``before``).
+
+    Both come from one aggregation. A struct is null where the key was not live;
+    keys that were live in neither state are left out.
+    """
+    row = F.struct("event_type", *payload)
+    last = rows.groupBy(*keys).agg(F.max_by(row, order).alias("now"),
+                                   F.max_by(row, F.when(early, order)).alias("before"))
+    live = [F.when(F.col(f"{name}.event_type") == "INSERT", F.col(name)).alias(name)
+            for name in ("now", "before")]
+    return last.select(*keys, *live).where("now IS NOT NULL OR before IS NOT NULL")
+
+
 def current_state(rows: DataFrame,
                   keys: Mapping[str, Sequence[str]] = config.DEFAULT_KEYS) -> DataFrame:
     """Each live key's latest change row."""
@@ -64,19 +79,21 @@ def _bool_text(c: Column) -> Column:
     return F.when(c == "true", F.lit(True)).when(c == "false", F.lit(False))
 
 
+def workout_values() -> list[Column]:
+    """Typed values of a workout from its attributes, without its key."""
+    a = F.col("attrs")
+    return [a["username"].alias("username"), a["activity"].alias("activity"),
+            strict_int(a["duration"]).alias("duration"),
+            strict_int(a["calories"]).alias("calories"),
+            strict_int(a["heart_rate"]).alias("heart_rate"),
+            _bool_text(a["verified"]).alias("verified")]
+
+
 def current_workouts(state: DataFrame) -> DataFrame:
     """Typed live workouts from the replayed state."""
-    a = F.col("attrs")
     return (state.filter(F.col("table_name") == "workout_log")
-            .select("user_id",
-                    iso_local_time("item_timestamp").alias("timestamp"),
-                    a["username"].alias("username"),
-                    a["activity"].alias("activity"),
-                    strict_int(a["duration"]).alias("duration"),
-                    strict_int(a["calories"]).alias("calories"),
-                    strict_int(a["heart_rate"]).alias("heart_rate"),
-                    _bool_text(a["verified"]).alias("verified"),
-                    "change_id"))
+            .select("user_id", iso_local_time("item_timestamp").alias("timestamp"),
+                    *workout_values(), "change_id"))
 
 
 def current_users(state: DataFrame) -> DataFrame:

@@ -40,14 +40,14 @@ def legacy_change_rows(staged_files: DataFrame,
                        F.col("attrs")["ai_summary"].alias("ai_summary"), order.alias("order"))
 
 
-def feed_change_rows(rows: DataFrame) -> DataFrame:
-    """The feed's change rows in the same shape; they carry no advice."""
+def feed_change_rows(rows: DataFrame, *extra: F.Column) -> DataFrame:
+    """The feed's change rows in the same shape, plus ``extra``; they carry no advice."""
     order = F.struct(
         F.lit(1).alias("source_rank"), F.lit(None).cast("timestamp_ntz").alias("file_time"),
         F.col("seq_num").alias("seq_num"), F.lit(None).cast("string").alias("path"),
         F.col("event_rank").alias("event_rank"), F.col("change_id").alias("tiebreak"))
     return rows.select("table_name", "attrs", "event_type",
-                       F.lit(None).cast("string").alias("ai_summary"), order.alias("order"))
+                       F.lit(None).cast("string").alias("ai_summary"), order.alias("order"), *extra)
 
 
 def live_items(change_rows: DataFrame, keys=config.DEFAULT_KEYS) -> DataFrame:
@@ -104,6 +104,37 @@ def current_warehouse(staged_files: DataFrame, feed_rows: DataFrame,
     return join_live(*live_tables(staged_files, feed_rows, keys))
 
 
+WORKOUT_VALUES = ("username", "activity", "duration", "calories", "heart_rate", "ai_summary")
+
+
+def backfilled_workouts(snapshot: DataFrame, change_rows: DataFrame) -> DataFrame:
+    """Every live workout since the first load, with the ``source`` of its last row.
+
+    ``snapshot`` holds typed rows of the old warehouse, which come before all
+    change rows of staging and feed. A workout is a user and a time, however the
+    time is written; rows without either are left out.
+    """
+    a = F.col("attrs")
+    newer = change_rows.where("table_name = 'workout_log'").select(
+        a["user_id"].alias("user_id"), iso_local_time(a["timestamp"]).alias("timestamp"),
+        a["username"].alias("username"), a["activity"].alias("activity"),
+        *[strict_int(a[name]).alias(name) for name in ("duration", "calories", "heart_rate")],
+        "ai_summary", "event_type", "order",
+        F.when(F.col("order.source_rank") == 0, "staging").otherwise("feed").alias("source"))
+    is_insert = F.coalesce(F.col("event_type") == "INSERT", F.lit(False))
+    older = snapshot.select(
+        "user_id", "timestamp", *WORKOUT_VALUES, "event_type",
+        F.lit(None).cast(newer.schema["order"].dataType).alias("order"), F.lit("snapshot").alias("source"),
+        F.struct("created_at", is_insert.alias("is_insert"), *WORKOUT_VALUES).alias("old_order"))
+    rows = older.unionByName(newer, allowMissingColumns=True).where(
+        "user_id IS NOT NULL AND timestamp IS NOT NULL")
+    # Only snapshot rows lack the order of changes, and nulls come first.
+    last = rows.groupBy("user_id", "timestamp").agg(
+        F.max_by(F.struct("event_type", *WORKOUT_VALUES, "source"), F.struct("order", "old_order")).alias("last"))
+    return last.where("last.event_type = 'INSERT'").select(
+        "user_id", "timestamp", *[f"last.{name}" for name in (*WORKOUT_VALUES, "source")])
+
+
 # Text columns of history-mode workout and user rows.
 WORKOUT_TEXT_COLUMNS = ("user_id", "timestamp", "username", "activity", "duration", "calories",
                         "heart_rate", "ai_summary", "verified", "EventType", "created_at", "EventId")

@@ -2,22 +2,38 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.operators import audit, profiles, reports, state
+from pulselake.operators import audit, profiles, reports, restatement, state
 from pulselake.operators.ingest import distinct_posts
 from pulselake.plans import inputs
 from pulselake.session import checkpoint_root
 
 
-def gym_usage_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Use of each home gym per month, by the profile valid at each workout. Workouts
-    and profiles come from one reading of the feed, kept as a checkpoint."""
+def _workouts_with_gym(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live workouts with the home gym valid then. Workouts and profiles come from
+    one reading of the feed, kept as a checkpoint."""
     checkpoint_root(spark)
     rows = inputs.change_rows(spark, base_dir).checkpoint()
     workouts = state.current_workouts(state.current_state(rows.where("table_name = 'workout_log'")))
-    return profiles.gym_usage_monthly(
-        profiles.with_valid_profile(workouts, state.user_profile_history(rows)))
+    return profiles.with_valid_profile(workouts, state.user_profile_history(rows))
+
+
+def gym_usage_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Use of each home gym per month, by the profile valid at each workout."""
+    return profiles.gym_usage_monthly(_workouts_with_gym(spark, base_dir))
+
+
+def gym_peak_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The busiest moment of each home gym per day, by the profile valid at each workout."""
+    return profiles.gym_peak_load(_workouts_with_gym(spark, base_dir))
+
+
+def restated_daily_totals_job(spark: SparkSession, base_dir: str,
+                              delay: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    return restatement.restated_daily_totals(inputs.change_rows(spark, base_dir), delay)
 
 
 def unusual_heart_rates_job(spark: SparkSession, base_dir: str, min_readings: int = 10,

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulselake.operators import identity, ingest
+from pulselake.operators import identity, ingest, recovery
 from pulselake.plans import inputs
 from pulselake.session import checkpoint_root, workspace
 
@@ -202,3 +203,13 @@ def rejected_submissions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_generated_user_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
     accepted = ingest.accepted_records(inputs.checked_posts(spark, base_dir))
     return identity.merge_generated_user_ids(accepted)
+
+
+def recover_rejected_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refused posts whose values are clear, as a typed table; the others go to quarantine."""
+    root = workspace(spark, "recovery")
+    refused = inputs.checked_posts(spark, base_dir).where(F.size("reasons") > 0)
+    repaired = recovery.repair_posts(refused, inputs.users(spark, base_dir)).checkpoint()
+    recovery.recovered_records(repaired).write.parquet(f"{root}/recovered")
+    recovery.still_refused(repaired).write.parquet(f"{root}/rejected")
+    return spark.read.parquet(f"{root}/recovered")

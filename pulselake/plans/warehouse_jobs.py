@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake import config
 from pulselake.functions.text import epoch_text_to_time, iso_local_time, null_tokens, strict_int
 from pulselake.operators import unions
+from pulselake.operators.column_types import entries_of, infer_types, typed_select
 from pulselake.operators.erasure import erase_removed_users, removed_users
-from pulselake.operators.warehouse_rows import (feed_change_rows, history_join, legacy_change_rows,
-                                                staged_text_rows)
+from pulselake.operators.restatement import warehouse_changes
+from pulselake.operators.warehouse_rows import (backfilled_workouts, feed_change_rows, history_join,
+                                                legacy_change_rows, staged_text_rows)
 from pulselake.plans import inputs
 from pulselake.session import workspace
 from pulselake.sources import warehouse as wh
@@ -89,11 +93,11 @@ def compact_warehouse_job(spark: SparkSession, base_dir: str,
     return spark.read.parquet(path).select(*wh.LEGACY_COLUMNS)
 
 
-def clean_snapshot(snapshot: DataFrame,
+def typed_snapshot(snapshot: DataFrame,
                    tokens=config.LEGACY_NULL_TOKENS) -> DataFrame:
-    """Typed, de-duplicated rows of the legacy all-text snapshot."""
+    """Typed rows of the legacy all-text snapshot, repeated ones included."""
     c = {name: null_tokens(F.col(name), tokens) for name in wh.LEGACY_COLUMNS}
-    typed = snapshot.select(
+    return snapshot.select(
         c["user_id"].alias("user_id"),
         iso_local_time(c["timestamp"]).alias("timestamp"),
         c["username"].alias("username"), c["activity"].alias("activity"),
@@ -104,11 +108,11 @@ def clean_snapshot(snapshot: DataFrame,
         c["EventType"].alias("event_type"),
         epoch_text_to_time(c["created_at"]).alias("created_at"),
         c["EventId"].alias("event_id"))
-    return typed.distinct()
 
 
 def clean_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_snapshot(inputs.legacy_snapshot(spark, base_dir))
+    """Each distinct typed row of the legacy snapshot once."""
+    return typed_snapshot(inputs.legacy_snapshot(spark, base_dir)).distinct()
 
 
 def staged_workout_columns(spark: SparkSession, base_dir: str,
@@ -190,3 +194,44 @@ def erase_removed_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
     changes = legacy_change_rows(staged).unionByName(feed_change_rows(inputs.change_rows(spark, base_dir)))
     return erase_removed_users(removed_users(changes), inputs.posts(spark, base_dir), staged,
                                inputs.legacy_snapshot(spark, base_dir), root)
+
+
+def backfill_workouts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every live workout since the first load, written as one table."""
+    path = f"{workspace(spark, 'backfill')}/data"
+    changes = legacy_change_rows(inputs.staged_files(spark, base_dir)).unionByName(
+        feed_change_rows(inputs.change_rows(spark, base_dir)))
+    wh.write_warehouse(backfilled_workouts(typed_snapshot(inputs.legacy_snapshot(spark, base_dir)), changes), path)
+    return spark.read.parquet(path)
+
+
+def warehouse_changes_job(spark: SparkSession, base_dir: str,
+                          since: dt.datetime = dt.datetime(2024, 5, 1, tzinfo=dt.UTC)) -> DataFrame:
+    """What changed in the warehouse against a refresh at ``since``, written for downstream copies."""
+    path = f"{workspace(spark, 'warehouse-changes')}/data"
+    cut = int(since.timestamp()) * 1_000_000
+    staged, written = inputs.staged_files(spark, base_dir), F.unix_micros("written_at")
+    changes = feed_change_rows(inputs.change_rows(spark, base_dir), (F.unix_micros("delivered_at") < cut).alias("early"))
+    for files, early in ((staged.where(written < cut), True), (staged.where(written >= cut), False)):
+        changes = changes.unionByName(legacy_change_rows(files).withColumn("early", F.lit(early)))
+    wh.write_warehouse(warehouse_changes(changes), path)
+    return spark.read.parquet(path)
+
+
+def infer_schema_job(spark: SparkSession, base_dir: str, name: str = config.TYPED_SNAPSHOT_TABLE) -> DataFrame:
+    """Types of the old snapshot's and the staged files' columns. The snapshot is
+    cataloged under ``name`` with them; only its column names and types come to the driver."""
+    workspace(spark, "types")
+    snapshot = inputs.legacy_snapshot(spark, base_dir)
+    staged = read_staging(inputs.staged_files(spark, base_dir), table=None).where(
+        F.col("table_name").isin(*config.DEFAULT_KEYS))
+    rows = entries_of("warehouse", snapshot).unionByName(
+        staged.select("table_name", F.map_entries("attrs").alias("entries")))
+    declared = spark.createDataFrame([("warehouse", column) for column in snapshot.columns],
+                                     "table_name string, column_name string")
+    found = infer_types(rows, declared).checkpoint()
+    types = {r.column_name: r.type for r in found.where("table_name = 'warehouse'").collect()}
+    path = table_path(base_dir, inputs.WAREHOUSE_ROWS_TABLE).replace("`", "``")
+    select = typed_select({column: types[column] for column in snapshot.columns}, f"parquet.`{path}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
+    return found

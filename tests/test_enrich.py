@@ -13,6 +13,8 @@ from conftest import batches, record, tagged
 from pulselake import config
 from pulselake.operators import changes, enrich
 from pulselake.operators.inference import generate_advice
+from pulselake.operators.missed_alerts import late_alerts, missed_heart_rate_alerts
+from pulselake.sources.change_feed import explode_records
 from pulselake.sources.outbox import append_alerts, read_outbox
 
 T0 = dt.datetime(2024, 3, 1, 12)
@@ -149,3 +151,45 @@ def test_advice_follows_the_risk_class_and_keeps_errors(spark):
     assert {(r.response, r.error, r.attempts)
             for r in generate_advice(requests, Broken, retries=2).collect()} == {
                 (None, "TimeoutError: late", 3)}
+
+
+def test_missed_alerts(spark, scratch):
+    def sent(event_id, name, seq, user, rate=None, old=None, table="workout_log"):
+        item = {"user_id": user, "timestamp": "t"}
+        return record(event_id, name, table, seq, new=tagged(**item, heart_rate=rate) if rate is not None else None,
+                      old=tagged(**item, heart_rate=old) if old is not None else None)
+
+    recs = [sent("a1", "INSERT", 9, "edited", 100), sent("a2", "MODIFY", 10, "edited", 190, 100), sent("a3", "MODIFY", 11, "edited", 185, 190),
+            sent("b1", "INSERT", 1, "refused", "185.5"),                                  # text, so no valid reading
+            sent(None, "insert", 1, "skipped", 180),
+            sent("d1", "INSERT", 1, "alerted", 181), sent("d2", "MODIFY", 2, "alerted", 190, 181),
+            sent("e1", "MODIFY", 1, "calmed", 190, 100), sent("e2", "MODIFY", 2, "calmed", 170, 190),
+            sent("f1", "MODIFY", 1, "removed", 190, 100), sent("f2", "REMOVE", 2, "removed", old=190),
+            sent("g1", "INSERT", 1, "no table", 200, table=""), sent("h1", "MODIFY", 1, None, 200, 1)]
+    deliveries = [(1, T0, recs), (2, T0 + dt.timedelta(days=1), recs[::-1]), (1, T0, recs)]
+    found = missed_heart_rate_alerts(explode_records(batches(spark, deliveries), drop_repeated_batches=False))
+    assert sorted(map(tuple, found.collect())) == [
+        ("edited", "t", 185.0, "a2", "edit"), ("no table", "t", 200.0, "g1", "rejected"),
+        ("refused", "t", 185.5, "b1", "rejected"), ("skipped", "t", 180.0, None, "skipped")]
+    append_alerts(late_alerts(found), scratch)
+    append_alerts(late_alerts(found), scratch)
+    kept = {r.user_id: r.message for r in read_outbox(spark, scratch).collect()}
+    assert read_outbox(spark, scratch).count() == len(kept) == 4
+    assert "185.5 BPM" in kept["refused"] and "185 BPM" in kept["edited"]
+
+
+def test_advice_costs(spark):
+    def body(given=10, got=5, stop="end_turn", text="Well done."):
+        return json.dumps({"content": [{"text": text}], "stop_reason": stop, "usage": {"input_tokens": given, "output_tokens": got}})
+
+    at = [T0 + dt.timedelta(seconds=n) for n in range(9)]
+    replies = [(1, "h1", 1, 200, body(), at[2]), (1, "h1", 1, 200, body(), at[2]), (2, "h1", 2, 429, body(3, 4, "max_tokens"), at[4]),
+               (3, "h1", 3, 200, body("7", 1.5), at[5]), (4, "h1", 3, 200, body(got=None), at[8]),
+               (5, "h2", 1, 200, '{"usage": {"input_tokens": 5', at[3]), (6, "h2", 1, None, None, at[3]),
+               (7, None, 1, 200, body(2, 2, "max_tokens"), at[3]), (8, "other", 1, 200, body(1, 1), T0 - dt.timedelta(days=1))]
+    replies = spark.createDataFrame(replies, "reply_id long, event_id string, attempt int, status_code int, body string, replied_at timestamp")
+    readings = spark.createDataFrame([("h1", True, T0), ("h2", False, None), (None, True, T0)], "change_id string, is_high boolean, created_at timestamp")
+    today, before = T0.date(), T0.date() - dt.timedelta(days=1)
+    found = {(r.day, r.is_high): tuple(r)[2:] for r in enrich.advice_cost_daily(replies, readings).collect()}
+    assert found == {(today, True): (4, 3, 23, 9, 1, 5.0), (today, False): (2, 0, 0, 0, 0, None),
+                     (today, None): (1, 1, 2, 2, 1, None), (before, None): (1, 1, 1, 1, 0, None)}

@@ -63,6 +63,26 @@ def test_workouts_meet_the_profile_valid_then(feed, workouts):
     assert len({gym for _, gym, *_ in want}) == 3
 
 
+def test_busiest_moment_of_gyms(spark):
+    made = random.Random(3)
+    rows = [(T0 + dt.timedelta(days=made.randrange(3), minutes=made.randrange(0, 1440, 5), microseconds=made.choice([0, 0, 1])),
+             made.choice([None, 0, 5, 30, 400, 1440, 1441, -5, 2**31 - 1]), made.choice(["North", None])) for _ in range(300)]
+    days = defaultdict(set)
+    spans = [(at - dt.timedelta(minutes=length), at, gym) for at, length, gym in rows if length and 1 <= length <= 1440]
+    for start, end, gym in spans:
+        midnight = dt.datetime.combine(end.date(), dt.time())
+        for t in {start, max(start, midnight)} - {end}:
+            days[gym, t.date()].add(t)
+    want = {}
+    for (gym, day), moments in days.items():
+        loads = {t: sum(g == gym and s <= t < e for s, e, g in spans) for t in moments}
+        peak = max(loads.values())
+        want[gym, day] = peak, min(t for t, load in loads.items() if load == peak)
+    table = spark.createDataFrame(rows, "timestamp timestamp_ntz, duration int, home_gym string")
+    got = {(r.home_gym, r.day): (r.peak, r.peak_at) for r in profiles.gym_peak_load(table).collect()}
+    assert got == want and len(want) > 6
+
+
 def test_unusual_heart_rates_use_earlier_readings_only(workouts):
     want, rows = {}, workouts.collect()
     for w in rows:

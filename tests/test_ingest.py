@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pulselake.operators import ingest
+from pulselake.operators import ingest, recovery
 from pulselake.sources.submissions import SUBMISSION_SCHEMA
 
 T0 = dt.datetime(2024, 3, 1, 9, 30)
@@ -74,3 +74,26 @@ def test_quality_counts_add_up(spark):
     assert per[("2024-03-01", "all")] == (6, 2)
     assert per[("2024-03-01", "bad_duration")] == (6, 2)
     assert per[("2024-03-02", "missing_username")] == (1, 1)
+
+
+def test_recovery_of_refused_posts(spark):
+    when = dt.datetime(2024, 3, 1)
+    posts = [  # username, activity, misspelt activity, duration, calories, heart rate
+        ("Ann", None, " running\t", "30 min", "1_200", "150 BPM"),
+        ("Ann", "YOGA", None, " ٣٠ ", "５０", " "),
+        (None, None, "Yoga", "+45mins", "7", None),
+        ("", " ", "Yoga", "45", "7", "\U0001d7d9\U0001d7d8\U0001d7d8"),
+        ("Ann", "Chess", None, "12.5", "1__2", "bpm"),
+        ("Ann", None, None, "min", "5 kcal", "99999999999"),
+        ("Ann", None, None, "3 bpm", "_5", "10 min")]
+    rows = [(n, "u" if n != 3 else "U", name, right, wrong, *rest, when) for n, (name, right, wrong, *rest) in enumerate(posts)]
+    table = spark.createDataFrame(rows, SUBMISSION_SCHEMA)
+    users = spark.createDataFrame([("u", "Uma")], "user_id string, username string")
+    repaired = recovery.repair_posts(ingest.with_reasons(table).where("size(reasons) > 0"), users)
+    found = {r.submission_id: (r.username, r.activity, r.duration, r.calories, r.heart_rate) for r in recovery.recovered_records(repaired).collect()}
+    assert found == {0: ("Ann", "Running", 30, 1200, 150), 1: ("Ann", "Yoga", 30, 50, None), 2: ("Uma", "Yoga", 45, 7, None)}
+    left = {r.submission_id: r for r in recovery.still_refused(repaired).collect()}
+    assert {n: r.reasons for n, r in left.items()} == {
+        3: ["missing_username"], 4: ["bad_duration", "bad_calories", "bad_heart_rate", "bad_activity"],
+        5: ["bad_duration", "bad_calories", "bad_heart_rate"], 6: ["bad_duration", "bad_calories", "bad_heart_rate"]}
+    assert tuple(left[4])[:-1] == rows[4]
