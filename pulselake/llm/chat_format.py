@@ -25,6 +25,9 @@ OTHER = ("[TURN]", "[/TURN]")
 ROLES = {opening: role for role, (opening, _) in MARKS.items()}
 CONTROL = "|".join(re.escape(mark) for pair in (*MARKS.values(), OTHER) for mark in pair)
 TOKEN = re.compile(CONTROL)
+#: Line breaks and backslashes in the line that names a role, as they are and as written.
+NAME_MARKS = {"\\": "\\\\", "\n": "\\n"}
+WRITTEN = {written: mark for mark, written in NAME_MARKS.items()}
 ESCAPED = re.compile(rf"\\(\\*(?:{CONTROL}))")
 UNSAFE = re.compile(rf"\\*(?:{CONTROL})")
 
@@ -46,6 +49,15 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1", text) if "\\" in text else text
 
 
+def write_name(role: str) -> str:
+    """A role as one line."""
+    return re.sub(r"[\\\n]", lambda m: NAME_MARKS[m[0]], role)
+
+
+def read_name(line: str) -> str:
+    return re.sub(r"\\[\\n]", lambda m: WRITTEN[m[0]], line)
+
+
 def render(role: str, text: str) -> str:
     opening, closing = MARKS.get(role, OTHER)
     return f"{opening} {text} {closing}"
@@ -64,6 +76,7 @@ def parse(formatted: str) -> list[tuple[str, str, int, int]] | None:
         text = unescape(formatted[start:end])
         if role is None:
             role, _, text = text.partition("\n")
+            role = read_name(role)
         turns.append((role, text, start, end))
         at = closing.end()
     return turns if at == len(formatted) and len(tokens) % 2 == 0 else None
@@ -71,11 +84,10 @@ def parse(formatted: str) -> list[tuple[str, str, int, int]] | None:
 
 def format_turn(role: str, text: str) -> str:
     """A turn's rendering that parses back to it alone."""
-    body = text if role in MARKS else role.replace("\n", " ") + "\n" + text
-    expected = [(role if role in MARKS else role.replace("\n", " "), text)]
+    body = text if role in MARKS else write_name(role) + "\n" + text
     for attempt in (body, escape(body)):
         formatted = render(role, attempt)
-        if [turn[:2] for turn in parse(formatted) or ()] == expected:
+        if [turn[:2] for turn in parse(formatted) or ()] == [(role, text)]:
             return formatted
     raise ValueError("A turn cannot be read back from its rendering")
 
@@ -97,8 +109,7 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: st
 
     Turns are ordered by id, number, role and text, within partitions and from
     each partition to the next, so a long conversation spans several. Null
-    roles and texts count as empty, and line breaks within a role as spaces;
-    rows with a null id form one conversation.
+    roles and texts count as empty; rows with a null id form one conversation.
     """
     rows = turns.select(id_col, F.col(turn_col).alias("_turn"),
                         F.coalesce(role_col, F.lit("")).alias("_role"),

@@ -56,7 +56,7 @@ def winnow(shingles: np.ndarray) -> np.ndarray:
 class FingerprintIndex:
     """Fingerprints of some benchmark items, with the items' words."""
 
-    def __init__(self, items: list[tuple[str, str]]):
+    def __init__(self, items: list[tuple[str | None, str]]):
         self.names = [name for name, _ in items]
         self.words, first = [], [0]
         for data, offsets in byte_slices(pa.array([text for _, text in items], pa.string())):
@@ -148,7 +148,8 @@ def match_slice(index: FingerprintIndex, words: np.ndarray, first: np.ndarray
     return np.cumsum(depth[:-1]) > 0, found
 
 
-def find_passages(spark: SparkSession, items: list[tuple[str, str]], text: str | Column) -> Column:
+def find_passages(spark: SparkSession, items: list[tuple[str | None, str]], text: str | Column
+                  ) -> Column:
     """Column with ``n_words``, ``hits`` (runs of word positions that lie in a
     shared passage, ends exclusive) and ``items`` (ids, unsorted) for a text column."""
     index = spark.sparkContext.broadcast(FingerprintIndex(items))
@@ -167,7 +168,8 @@ def find_passages(spark: SparkSession, items: list[tuple[str, str]], text: str |
                 if row in items_of:
                     edges = np.flatnonzero(np.diff(np.concatenate([[0], hit[start:end], [0]])))
                     spans = [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
-                rows.append({"n_words": end - start, "hits": spans, "items": items_of.get(row, [])})
+                rows.append({"n_words": end - start, "hits": spans,
+                             "items": [i for i in items_of.get(row, []) if i is not None]})
         return pa.array(rows, pa.struct([
             ("n_words", pa.int64()),
             ("hits", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
@@ -177,8 +179,8 @@ def find_passages(spark: SparkSession, items: list[tuple[str, str]], text: str |
 
 
 def item_blocks(benchmark: DataFrame, id_col: str, text_col: str):
-    """The benchmark's items in lists of bounded size; null ids and texts match nothing."""
-    rows = benchmark.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
+    """The benchmark's items in lists of bounded size; null texts match nothing."""
+    rows = benchmark.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("string"), text_col)
     block, size = [], 0
     for name, text in rows.toLocalIterator():
@@ -203,8 +205,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, result: str = "pas
                        item_text_col: str = "text") -> DataFrame:
     """Documents with a column ``result`` of fields n_words, hits and items.
 
-    Items are lists of distinct ids as text, sorted. A null or empty text has
-    no words. A benchmark over BLOCK_CHARS characters takes one pass over the
+    Items are lists of distinct ids as text, sorted. Passages of an item with a
+    null id count as hit, but are not listed. A null or empty text has no words. A benchmark over BLOCK_CHARS characters takes one pass over the
     documents per block, each written to the checkpoint folder.
     """
     spark = docs.sparkSession

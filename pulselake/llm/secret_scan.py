@@ -3,8 +3,9 @@
 Patterns find assigned passwords and tokens, access key ids and long
 hexadecimal strings. Beyond them, a string next to a sensitive word is
 reported when it is new: compressed behind its surroundings and a dictionary
-of common identifiers, it still costs as much as random characters. Ordinary words,
-names and paths repeat parts of either and compress well. Parts joined by dots
+of common identifiers, it still costs as much as random characters. Ordinary words
+and paths repeat parts of either and compress well; names too short for that are known by
+their parts, which are whole words and short numbers. Parts joined by dots
 are one string, as are the full lines of a wrapped one; a string on the next line
 is as close to the sensitive word as the one before it, and the body of a private key is a secret as a whole.
 """
@@ -44,6 +45,9 @@ FULL_LINE = 60
 LINES = re.compile(rf"(?:(?:{BREAK.pattern})[A-Za-z0-9+/_=-]{{{FULL_LINE},}})*")
 PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----\s*"
                          r"((?:[^-]|-(?!----))+)-----END ")
+#: Names of files, branches and settings: words of one case and short numbers between separators.
+#: Random strings mix digits and letters within their parts.
+NAME = re.compile(r"[_/.-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?:[_/.-]+|\Z))+")
 NEARBY = 40
 CONTEXT = 200
 #: A secret costs this share of what random characters of its alphabet need, and the coder's
@@ -85,10 +89,12 @@ def novelty(pack: zstandard.ZstdCompressor, around: str, candidate: str) -> floa
 
 
 def is_novel(pack: zstandard.ZstdCompressor, text: str, start: int, end: int) -> bool:
-    """Whether a part of a text has letters and digits and costs as much as random ones."""
+    """Whether a part of a text has letters and digits, is no name and costs as much as random
+    characters."""
     own = "".join(text[start:end].split())
     around = text[max(0, start - CONTEXT):start] + text[end:end + CONTEXT]
     return (any(c.isdigit() for c in own) and any(c.isalpha() for c in own)
+            and not NAME.fullmatch(own)
             and novelty(pack, around, own) >= min(
                 ENOUGH, NOVELTY * random_cost(own) + CODER_BYTES / len(own)))
 

@@ -10,7 +10,7 @@ from pulselake.llm.chat_format import CONTROL, conversation_digests, format_conv
 PIECES = st.lists(st.sampled_from([*CONTROL.replace("\\", "").split("|"), "\\", " ", "\n", "<", "[", "s>", "a"]))
 
 
-@given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system", "tool", ""]),
+@given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system", "tool", ""]) | PIECES.map("".join),
                           PIECES.map("".join))))
 def test_any_turns_are_read_back(turns):
     formatted = "".join(format_turn(*turn) for turn in turns)

@@ -87,21 +87,23 @@ def test_whole_tokens_and_key_blocks_are_secret(spark):
     assert [re.sub(r"\[redacted\](\n\[redacted\])+", "[redacted]", r.r) for r in rows] == expected
 
 
-@pytest.mark.xfail(strict=True, reason="Too little text surrounds the name for the coder to compress it")
-def test_file_names_are_not_secret(spark):
-    text = "the key is in\nsome_long_file_name_of_the_user_profile_2\nfor now"
-    assert spark.createDataFrame([(text,)], "text string").select(redact_secrets("text")).first()[0] == text
+def test_names_are_not_secret(spark):
+    names = ["some_long_file_name_of_the_user_profile_2", "migrations/0003_auto_add_field_to_table", "my-long-branch-name-for-issue-1234",
+             "Release-Notes-For-Version-12/READ_ME_FIRST"]
+    texts = [f"the key is in\n{name}\nfor now" for name in names]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select(redact_secrets("text").alias("r")).collect()
+    assert [r.r for r in rows] == texts
 
 
 def test_benchmark_passages_against_a_full_search(spark):
     words = [f"w{k * 7 % 50}" for k in range(400)]
-    items = [("a", " ".join(words[:60])), ("b", "short item here"), (None, "w1"), ("c", None), ("d", " ".join(words[100:113])), ("e", "")]
+    items = [("a", " ".join(words[:60])), ("b", "short item here"), (None, "w1"), (None, "q q"), ("c", None), ("d", " ".join(words[100:113])), ("e", "")]
     texts = [" ".join(words[20:33]), " ".join(words[20:32]), "x Short, ITEM here y", None, "", " ".join(["q"] * 9 + words[90:130] * 2),
              "same " * 40_000]
     windows = {}
     for name, text in items:
         own = (text or "").split()
-        for k in range(max(len(own) - 12, 1) if own and name else 0):
+        for k in range(max(len(own) - 12, 1) if own else 0):
             windows.setdefault(tuple(own[k:k + 13]), set()).add(name)
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id int, text string, items int")
     benchmark = spark.createDataFrame(items, "item_id string, text string")
@@ -112,7 +114,7 @@ def test_benchmark_passages_against_a_full_search(spark):
             for k in range(len(own) - size + 1):
                 if (some := windows.get(tuple(own[k:k + size]))):
                     hit.update(range(k, k + size))
-                    names |= some
+                    names |= some - {None}
         assert (row.passages.n_words, row.n_hit, row.passages["items"]) == (len(own), len(hit), sorted(names))
 
 
