@@ -22,6 +22,10 @@ from pulselake.session import workspace
 from pulselake.sources.tables import read_table
 
 
+#: Documents without an id are told apart by numbers from here on.
+AFTER_IDS = 1 << 62
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop texts without a letter and those that fit no language of the labelled texts."""
     found = identify_language(spark, LanguageModel.fit(docs), "text")
@@ -29,10 +33,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near-duplicates."""
-    classes = group_near_duplicates(docs)
-    kept = classes.where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the least id of every group of near-duplicates.
+
+    Texts without an id come after all others, and rows equal in id and text
+    count as one. Different texts of one id are kept or dropped together.
+    """
+    made = F.xxhash64("text").bitwiseAND(F.lit(AFTER_IDS - 1)).bitwiseOR(F.lit(AFTER_IDS))
+    rows = docs.withColumn("_key", F.coalesce("doc_id", made))
+    kept = (group_near_duplicates(rows, "_key").where("_key = class_id")
+            .groupBy("_key").agg((F.count(F.lit(1)) > 1).alias("_repeated")).checkpoint())
+    found = rows.join(kept, "_key")
+    repeated = found.where("_repeated").dropDuplicates(["_key", "text"])
+    return found.where("NOT _repeated").unionByName(repeated).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
