@@ -162,12 +162,16 @@ def parity_sketches(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.nda
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-@F.arrow_udf(T.StructType([T.StructField("items", T.ArrayType(T.LongType())),
+@F.arrow_udf(T.StructType([T.StructField("items", T.ArrayType(T.IntegerType())),
                            T.StructField("sketch", T.ArrayType(T.LongType()))]))
 def multiset(texts: pa.Array) -> pa.Array:
     """Each text's shingles as a set, where repeats are numbered and so differ,
-    and the parity sketch of that set."""
-    values, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    and the parity sketch of that set.
+
+    Members are hashes of 32 bits: of n members that only one of two sets has and
+    n that only the other has, n * n / 2 ** 32 agree by chance.
+    """
+    values, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
     sketches = [np.zeros(0, np.int64)]
     for data, offsets in byte_slices(texts):
         codes = slice_shingles(data, offsets)
@@ -176,7 +180,7 @@ def multiset(texts: pa.Array) -> pa.Array:
         repeat = at - np.maximum.accumulate(np.where(new, at, 0))
         hashes = codes & ((np.uint64(1) << HASH_BITS) - np.uint64(1))
         items, rows = mix(hashes + repeat.astype(np.uint64) * BASE), codes >> HASH_BITS
-        values.append(items.view(np.int64))
+        values.append((items >> np.uint64(32)).astype(np.uint32).view(np.int32))
         sizes.append(np.bincount(rows.astype(np.int64), minlength=len(offsets) - 1))
         sketches.append(parity_sketches(items, rows.astype(np.int64), len(offsets) - 1))
     ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)

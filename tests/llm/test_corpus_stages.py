@@ -10,7 +10,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import keep_known_languages, keep_one_of_each_group, redact, run
 from pulselake.llm.decontaminate import covered, mark_contamination
 from pulselake.llm.language import LanguageModel, identify_language
 from pulselake.llm.packing import pack_documents
@@ -50,6 +50,38 @@ def test_texts_in_no_known_language_are_dropped(spark):
     assert sorted(r.text for r in found) == sorted(kept)
 
 
+def test_one_row_of_each_group_stays(spark):
+    words = [f"w{k}" for k in range(100)]
+    text, near, other = " ".join(words), " ".join(words[:99]), " ".join(words[::-1])
+    rows = [(3, text), (2, near), (3, text), (None, text), (5, other), (5, other), (None, "no id"), (None, "no id"), (7, None), (8, ""),
+            (None, None), (9, "one"), (9, "two")]
+    docs = spark.createDataFrame([(*r, {"a": 1}) for r in rows], "doc_id long, text string, node map<string, int>")
+    kept = [(r.doc_id, r.text) for r in keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(2, near), (5, other), (None, "no id"), (7, None), (9, "one"), (9, "two")], key=str)
+    assert keep_one_of_each_group(spark, docs.limit(0), "").collect() == []
+
+
+def test_corpus_from_raw_documents_to_sequences(spark, scratch):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    made = random.Random(4)
+    some = "the night and river were long we walked along water until morning came over hills".split()
+    prose = lambda n: " ".join(made.choice(some) for _ in range(n))
+    passage, clean = prose(30), [prose(80) for _ in range(12)]
+    # The password is made up for the test.
+    texts = [*clean, clean[3], clean[4] + " hills", f"{prose(40)} {passage} {prose(40)}", f"{prose(60)} password = hunter22x", "12 !", None,
+             "ночь и река были длинными и мы шли вдоль воды пока не наступило утро"]
+    rows = [(i, t, "en" if i < 12 else None, len(t or "")) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars int").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([("a", passage)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    pieces = run(spark, scratch).collect()
+    assert {p.doc_id for p in pieces} == {*range(12), 15}
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in redact(spark, docs, scratch).collect()}
+    assert found[15].text == texts[15].replace("password = hunter22x", "[redacted]") and found[15].n_chars == len(found[15].text)
+    assert all(found[i].text == texts[i] for i in range(len(texts)) if i != 15)
+
+
 def test_secrets(spark):
     # Credentials made up for the test.
     texts = ["Password = 'hunter22x' é token:abc", "AKIA" + "A1" * 10, "id " + "0f" * 13, None, "", "plain words only",
