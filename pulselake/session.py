@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -53,3 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/pulselake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """The table, written once to the shared folder and read back.
+
+    Unlike a checkpoint, it has a known size, so Spark broadcasts it in a join
+    while it is small instead of shuffling the other side.
+    """
+    path = workspace(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
