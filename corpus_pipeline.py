@@ -18,7 +18,7 @@ from pulselake.llm.near_duplicates import group_near_duplicates
 from pulselake.llm.packing import pack_documents
 from pulselake.llm.secret_scan import redact_secrets
 from pulselake.llm.word_tokens import default_vocabulary
-from pulselake.session import workspace
+from pulselake.session import stored, workspace
 from pulselake.sources.tables import read_table
 
 
@@ -41,8 +41,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
     made = F.xxhash64("text").bitwiseAND(F.lit(AFTER_IDS - 1)).bitwiseOR(F.lit(AFTER_IDS))
     rows = docs.withColumn("_key", F.coalesce("doc_id", made))
     kept = (group_near_duplicates(rows, "_key").where("_key = class_id")
-            .groupBy("_key").agg((F.count(F.lit(1)) > 1).alias("_repeated")).checkpoint())
-    found = rows.join(kept, "_key")
+            .groupBy("_key").agg((F.count(F.lit(1)) > 1).alias("_repeated")))
+    found = rows.join(stored(kept, "kept"), "_key")
     repeated = found.where("_repeated").dropDuplicates(["_key", "text"])
     return found.where("NOT _repeated").unionByName(repeated).select(*docs.columns)
 
