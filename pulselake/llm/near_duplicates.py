@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pulselake.llm.text_bytes import (BASE, BASE_INVERSE, byte_slices, hash_words, mix,
                                       shingle_hashes)
 from pulselake.operators.components import connected_components
-from pulselake.session import checkpoint_root
+from pulselake.session import checkpoint_root, stored
 from pulselake.sources.tables import read_table
 
 SHINGLE = 5
@@ -235,7 +235,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     leaders = (shared.groupBy("band")
                .agg(F.array(F.max_by("node", F.struct("met", "node")),
                             F.min_by("node", F.xxhash64("node"))).alias("leaders")).checkpoint())
-    crowd = shared.select(F.col("node").alias("id")).distinct()
+    crowd = stored(shared.select(F.col("node").alias("id")).distinct(), "crowd")
     bags = (rows.join(crowd, "id").select(F.col("id").alias("node"), multiset("text").alias("bag"))
             .select("node", "bag.*").dropDuplicates(["node"]).checkpoint())
     pairs = (shared.join(leaders, "band")
