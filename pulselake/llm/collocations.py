@@ -43,6 +43,9 @@ ID_BITS = 21
 #: Phrases a task holds before it hands on its filters, and those of one cut when merged.
 HELD = 1 << 22
 
+#: Phrases of the longest part that are merged at a time.
+SPAN = 1 << 18
+
 HEADER = struct.Struct("<IB")
 LARGE = 255
 
@@ -94,12 +97,28 @@ def unpack_filter(data: bytes, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending distinct keys of several filters, with their counts added."""
-    keys, counts = (np.concatenate(column) for column in zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
-    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
+    """Ascending distinct keys of several parts with ascending keys, with their counts added.
+
+    The parts are merged span by span, which takes little room besides the result.
+    """
+    longest = max((keys for keys, _ in parts), key=len)
+    edges = [[0, *np.searchsorted(keys, longest[SPAN::SPAN]), len(keys)] for keys, _ in parts]
+    room, size = sum(len(keys) for keys, _ in parts), 0
+    all_keys, all_counts = np.empty(room, np.uint64), np.empty(room, np.uint64)
+    for k in range(len(edges[0]) - 1):
+        spans = [(keys[e[k]:e[k + 1]], counts[e[k]:e[k + 1]]) for e, (keys, counts) in zip(edges, parts)]
+        keys, counts = (np.concatenate(column) for column in zip(*spans))
+        if not len(keys):
+            continue
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        end = size + len(first)
+        all_keys[size:end], all_counts[size:end] = keys[first], np.add.reduceat(counts[order], first)
+        size = end
+    all_keys.resize(size, refcheck=False)
+    all_counts.resize(size, refcheck=False)
+    return all_keys, all_counts
 
 
 def language_hash(language: str) -> int:
@@ -169,8 +188,10 @@ def count_by_filters(docs: DataFrame, ids: np.ndarray, cut_bits: int, least: int
         held, fresh, waiting = (np.zeros(0, np.uint64), np.zeros(0, np.uint64)), [], 0
 
         def gather() -> tuple[np.ndarray, np.ndarray]:
-            keys, counts = np.unique(np.concatenate(fresh), return_counts=True)
-            return merged([held, (keys, counts.astype(np.uint64))])
+            keys = np.concatenate(fresh)
+            fresh.clear()
+            keys.sort()
+            return merged([held, (keys, np.broadcast_to(np.uint64(1), len(keys)))])
 
         for batch in batches:
             for phrases in find_phrases(*batch.columns):

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -62,3 +63,18 @@ def test_filters_lose_nothing():
         both = merged([again, (keys, counts)])
         assert (both[0] == keys).all() and (both[1] == 2 * counts).all()
         assert (restore(permute(keys)) == keys).all()
+
+
+def test_merging_takes_little_room(monkeypatch):
+    made = np.random.default_rng(2)
+    parts = [(np.sort(made.integers(0, 1 << 20, 1 << 20).astype(np.uint64)), np.ones(1 << 20, np.uint64)) for _ in range(2)]
+    tracemalloc.start()
+    try:
+        monkeypatch.setattr(collocations, "SPAN", 1 << 14)
+        keys, counts = merged(parts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    want = np.unique(np.concatenate([keys for keys, _ in parts]), return_counts=True)
+    assert (keys == want[0]).all() and (counts == want[1]).all()
+    assert peak < 1.5 * sum(keys.nbytes + counts.nbytes for keys, counts in parts)
