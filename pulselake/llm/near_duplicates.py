@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pulselake.llm.text_bytes import (BASE, BASE_INVERSE, byte_slices, hash_words, mix,
                                       shingle_hashes)
 from pulselake.operators.components import connected_components
-from pulselake.session import checkpoint_root
+from pulselake.session import brief_shuffles, checkpoint_root
 from pulselake.sources.tables import read_table
 
 SHINGLE = 5
@@ -212,18 +212,8 @@ def _similar(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
             .select("a", "b").checkpoint())
 
 
-def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          similarity: float = SIMILARITY) -> DataFrame:
-    """(id column, class_id): one row per input row; near-duplicates share a class.
-
-    A class holds everything connected by links of at least this similarity
-    and is named by its least id. Null and empty texts equal one another.
-    Rows with a null id are left out; rows with equal ids count as one
-    document with the classes of all their texts.
-    """
-    checkpoint_root(docs.sparkSession)
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"),
-                                                       F.col(text_col).alias("text"))
+def _classes(rows: DataFrame, similarity: float) -> DataFrame:
+    """(id, class_id) of rows (id, text) without null ids."""
     signed = rows.select("id", sign("text").alias("s")).select("id", "s.*").checkpoint()
     nodes = signed.groupBy("bag").agg(F.min("id").alias("node"),
                                       F.first("bands").alias("bands")).checkpoint()
@@ -268,7 +258,23 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         links.unionByName(copies.where("id != node").select(F.col("id").alias("a"),
                                                             F.col("node").alias("b"))), "a", "b")
     return (signed.select("id").join(classes.withColumnRenamed("node", "id"), "id", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("class_id")))
+            .select("id", F.coalesce("component", "id").alias("class_id")))
+
+
+def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          similarity: float = SIMILARITY) -> DataFrame:
+    """(id column, class_id): one row per input row; near-duplicates share a class.
+
+    A class holds everything connected by links of at least this similarity
+    and is named by its least id. Null and empty texts equal one another.
+    Rows with a null id are left out; rows with equal ids count as one
+    document with the classes of all their texts.
+    """
+    checkpoint_root(docs.sparkSession)
+    with brief_shuffles(docs.sparkSession):
+        return _classes(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"),
+                                                                     F.col(text_col).alias("text")),
+                        similarity).withColumnRenamed("id", id_col)
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

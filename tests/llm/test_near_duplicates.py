@@ -1,7 +1,9 @@
 """Classes of near-duplicates against a comparison of all pairs."""
 
+import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -53,3 +55,19 @@ def test_sketches_differ_in_no_more_bits_than_the_sets_differ_in_values():
         rows = np.repeat([0, 1], len(one))
         a, b = parity_sketches(np.concatenate([one, other]), rows, 2).reshape(2, -1)
         assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= 2 * own
+
+
+def test_finished_steps_leave_no_shuffle_files(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [folder.getPath() for folder in manager.localDirs()]
+    files = lambda: {name for top in folders for _, _, names in os.walk(top) for name in names if name.startswith("shuffle_")}
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, value = files(), spark.conf.get(setting)
+    docs = spark.createDataFrame([(k, f"one two three four five six {k % 3}") for k in range(30)], "doc_id long, text string")
+    found = group_near_duplicates(docs)
+    end = time.time() + 20
+    while files() - before and time.time() < end:
+        time.sleep(0.2)
+    assert not files() - before
+    assert spark.conf.get(setting) == value
+    assert found.count() == 30
