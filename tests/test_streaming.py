@@ -63,6 +63,14 @@ def test_change_stream_survives_restart(spark, scratch):
     assert advised["a5"] and advised["a2"] and advised["a3"] is None
 
 
+def test_records_of_a_micro_batch_are_deduplicated_once(spark, scratch):
+    """However many tables are written from them, the readings' advice among them."""
+    _land(spark, f"{scratch}/raw", FIRST + SECOND)
+    query = feed_stream.run_change_stream(spark, f"{scratch}/raw", f"{scratch}/out")
+    added = [op["numRowsUpdated"] for p in query.recentProgress for op in p["stateOperators"]]
+    assert sum(added) == 6
+
+
 def test_records_without_id_in_the_stream(spark, scratch):
     """Each gets its advice and alerts once, also if a later batch sends it again."""
     base, root = f"{scratch}/raw", f"{scratch}/out"
