gym_peak_load: shuffle only the columns that are read later

Symptom: Over 0.05 GB the query shuffled 525 MB. Removing repeated records took 230 MB of it and replaying workouts 140 MB.
Evidence: Both steps aggregated whole rows packed into one value, so Spark sent all images and attributes along though only keys, times and durations were read.
Fix: Both steps now rank rows and keep the first, which lets Spark drop columns before the shuffle; each task still passes on one row per key at most. Images are unwrapped before the shuffle, and the gym reports hold attributes as a struct, whose unread fields are dropped too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1077 -> 990 s, shuffle 5.49 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 839 -> 503 MB; at 6 GB of input CPU 4903 -> 4148 s, shuffle 34.03 -> 24.01 GB, spill 8.12 -> 0.00 GB, read 3.09 -> 3.09 GB, longest task 34 -> 41 s, peak JVM execution memory of a task 1510 -> 872 MB; with hot keys, at 1 GB of input CPU 1101 -> 1076 s, shuffle 5.49 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 839 -> 503 MB.

@@ -13,7 +13,7 @@ the de-duplication of records delivered more than once, keyed by event id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake import config
@@ -64,12 +64,11 @@ def kept_record_key() -> Column:
 
 def first_delivered(records: DataFrame) -> DataFrame:
     """One record per :func:`record_key`, which is added: the one delivered
-    first (delivered_at, then batch_id, then position)."""
-    cols = records.columns
-    order = F.struct("delivered_at", "batch_id", "position")
-    return (records.groupBy(record_key().alias("record_key"))
-            .agg(F.min_by(F.struct(*cols), order).alias("__r"))
-            .select("__r.*", "record_key"))
+    first (delivered_at, then batch_id, then position). Columns that no later
+    step reads aren't shuffled."""
+    copies = Window.partitionBy("record_key").orderBy("delivered_at", "batch_id", "position")
+    return (records.withColumn("record_key", record_key())
+            .withColumn("_nth", F.row_number().over(copies)).where("_nth = 1").drop("_nth"))
 
 
 def last_tag(tag_map: Column) -> Column:
@@ -88,6 +87,12 @@ def unwrap(image: Column | str) -> Column:
     return F.transform_values(image, lambda _k, v: tag_value(v))
 
 
+def attributes(records: DataFrame, image: str) -> Column:
+    """The unwrapped image, from its own column where the records have one."""
+    name = f"{image}_attrs"
+    return F.col(name) if name in records.columns else unwrap(image)
+
+
 def _heart_rate_ok(image: Column) -> Column:
     hr = image.getItem("heart_rate")
     return (last_tag(hr) == F.lit("N")) & strict_int(tag_value(hr)).isNotNull()
@@ -115,9 +120,14 @@ def classify_records(records: DataFrame) -> DataFrame:
 
 
 def prepared_records(batches: DataFrame) -> DataFrame:
-    """Records of the feed, each event id once, with table, branch and reasons."""
-    records = explode_records(batches, drop_repeated_batches=False)
-    return classify_records(first_delivered(records))
+    """Records of the feed, each event id once, with table, branch and reasons.
+
+    Images are also there unwrapped, which is smaller: readers of plain values
+    leave the images themselves out of the de-duplication.
+    """
+    records = classify_records(explode_records(batches, drop_repeated_batches=False))
+    return first_delivered(records.withColumns(
+        {f"{image}_attrs": unwrap(image) for image in ("new_image", "old_image")}))
 
 
 def change_rejects(prepared: DataFrame) -> DataFrame:
@@ -136,8 +146,8 @@ def change_rows(valid: DataFrame) -> DataFrame:
     ``seq_num`` is the sequence number as a number and ``event_rank`` puts a
     record's REMOVE row before its INSERT row.
     """
-    new_row = F.struct(F.lit("INSERT").alias("event_type"), unwrap("new_image").alias("attrs"))
-    old_row = F.struct(F.lit("REMOVE").alias("event_type"), unwrap("old_image").alias("attrs"))
+    new_row = F.struct(F.lit("INSERT").alias("event_type"), attributes(valid, "new_image").alias("attrs"))
+    old_row = F.struct(F.lit("REMOVE").alias("event_type"), attributes(valid, "old_image").alias("attrs"))
     branch = F.col("branch")
     rows = (F.when(branch == "INSERT", F.array(new_row))
             .when(branch == "MODIFY", F.array(old_row, new_row))

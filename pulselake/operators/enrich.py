@@ -14,15 +14,15 @@ from pyspark.sql import types as T
 
 from pulselake import config
 from pulselake.functions.text import epoch_seconds_to_time, fill_template, strip_unicode, utc_date
-from pulselake.operators.changes import unwrap, valid_records
+from pulselake.operators.changes import attributes, valid_records
 
 
 def heart_rate_readings(prepared: DataFrame) -> DataFrame:
     """Valid original INSERT records whose new image has ``heart_rate``, with
     their ``record_key``, which tells readings without a change id apart."""
+    a = attributes(prepared, "new_image")
     ins = valid_records(prepared).filter(
-        (F.col("branch") == "INSERT") & F.map_contains_key("new_image", F.lit("heart_rate")))
-    a = unwrap("new_image")
+        (F.col("branch") == "INSERT") & F.map_contains_key(a, F.lit("heart_rate")))
     return ins.select(
         F.col("event_id").alias("change_id"), "table_name",
         a["user_id"].alias("user_id"), a["activity"].alias("activity"),

@@ -1,9 +1,10 @@
 """Replay of change rows into live tables and histories.
 
 Replay keeps, per item key, the last change row in change order and drops the
-key when that row is a REMOVE. It is one hash aggregation (``max_by`` over the
-order), so each key's rows are combined map-side and a key with very many
-changes never has to fit one task; replaying a change twice changes nothing.
+key when that row is a REMOVE. Rows are ranked within their key, and each task
+passes on only the last row it has of a key, so a key with very many changes
+never has to fit one task. Only columns that a later step reads are shuffled;
+replaying a change twice changes nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +19,20 @@ from pulselake.functions.text import iso_local_time, strict_int
 from pulselake.operators.changes import kept_record_key
 
 
+#: Attributes that live tables and profile histories are made of.
+TYPED_ATTRIBUTES = ("user_id", "timestamp", "username", "activity", "duration", "calories",
+                    "heart_rate", "verified", "joined_at", "home_gym")
+
+
+def typed_attributes(rows: DataFrame) -> DataFrame:
+    """Change rows with ``attrs`` as a struct of :data:`TYPED_ATTRIBUTES`.
+
+    Live tables and histories are made from these rows as from a map. Of a
+    struct, Spark shuffles only the fields that are read after the replay.
+    """
+    return rows.withColumn("attrs", F.struct(*[F.col("attrs")[name].alias(name) for name in TYPED_ATTRIBUTES]))
+
+
 def key_array(keys: Mapping[str, Sequence[str]]) -> Column:
     """Per row, the array of its table's key attribute values."""
     expr = None
@@ -35,17 +50,20 @@ def keyed(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     return rows.filter(~F.exists("key", lambda v: v.isNull()))
 
 
+#: Feed order: sequence number as a number, then REMOVE before INSERT.
+CHANGE_ORDER = ("seq_num", "event_rank", "change_id")
+
+
 def change_order() -> Column:
-    """Feed order: sequence number as a number, then REMOVE before INSERT."""
-    return F.struct("seq_num", "event_rank", "change_id")
+    """:data:`CHANGE_ORDER` as one value."""
+    return F.struct(*CHANGE_ORDER)
 
 
-def replay_live(rows: DataFrame, order: Column, payload: Sequence[str]) -> DataFrame:
-    """The last row per (table_name, key) by ``order``, kept when it is an INSERT."""
-    last = (rows.groupBy("table_name", "key")
-            .agg(F.max_by(F.struct("event_type", *payload), order).alias("__last")))
-    return (last.filter(F.col("__last.event_type") == "INSERT")
-            .select("table_name", "key", *[F.col(f"__last.{p}").alias(p) for p in payload]))
+def replay_live(rows: DataFrame, order: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """The last row per (table_name, key) by the columns ``order``, kept when it is an INSERT."""
+    latest_first = Window.partitionBy("table_name", "key").orderBy(*[F.desc(name) for name in order])
+    return (rows.withColumn("_nth", F.row_number().over(latest_first))
+            .where("_nth = 1 AND event_type = 'INSERT'").select("table_name", "key", *payload))
 
 
 def replay_twice(rows: DataFrame, keys: Sequence[str], order: Column, payload: Sequence[str],
@@ -66,7 +84,7 @@ def replay_twice(rows: DataFrame, keys: Sequence[str], order: Column, payload: S
 def current_state(rows: DataFrame,
                   keys: Mapping[str, Sequence[str]] = config.DEFAULT_KEYS) -> DataFrame:
     """Each live key's latest change row."""
-    live = replay_live(keyed(rows, keys), change_order(),
+    live = replay_live(keyed(rows, keys), CHANGE_ORDER,
                        ["change_id", "sequence_number", "attrs"])
     return live.select(
         "table_name",

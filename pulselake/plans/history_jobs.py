@@ -16,7 +16,7 @@ def _workouts_with_gym(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live workouts with the home gym valid then. Workouts and profiles come from
     one reading of the feed, kept as a checkpoint."""
     checkpoint_root(spark)
-    rows = inputs.change_rows(spark, base_dir).checkpoint()
+    rows = state.typed_attributes(inputs.change_rows(spark, base_dir)).checkpoint()
     workouts = state.current_workouts(state.current_state(rows.where("table_name = 'workout_log'")))
     return profiles.with_valid_profile(workouts, state.user_profile_history(rows))
 

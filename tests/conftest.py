@@ -75,3 +75,16 @@ def batches(spark, deliveries):
     """A change_batches frame from (batch_id, delivered_at, [records])."""
     rows = [(bid, "shard-0", at, recs) for bid, at, recs in deliveries]
     return spark.createDataFrame(rows, CHANGE_BATCH_SCHEMA)
+
+
+def ranked_columns(frame):
+    """Names of the columns that each ranking in a frame's plan takes in."""
+    found, todo = [], [frame._jdf.queryExecution().optimizedPlan()]
+    while todo:
+        node = todo.pop()
+        children = [node.children().apply(k) for k in range(node.children().size())]
+        if node.nodeName() == "Window":
+            output = children[0].output()
+            found.append({output.apply(k).name() for k in range(output.size())})
+        todo += children
+    return found

@@ -6,7 +6,7 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
-from conftest import batches, record, tagged
+from conftest import batches, ranked_columns, record, tagged
 
 from pulselake.operators import changes, state
 
@@ -90,6 +90,31 @@ def test_typed_workouts_and_orphans(spark):
     assert [(r.user_id, r.workouts) for r in orphans] == [("u2", 1)]
 
 
+def test_typed_attributes_give_the_same_tables(spark):
+    """Also where attributes are missing, null or of no table here."""
+    recs, _ = _random_history(5)
+    recs += [record("x1", "INSERT", "users", 900, new=tagged(user_id="odd", home_gym=None, shoe="left")),
+             record("x2", "INSERT", "users", 901, new=tagged(home_gym="North")),
+             record(None, "INSERT", "workout_log", 902, new=tagged(user_id="odd", timestamp="late", duration=5)),
+             record("x3", "INSERT", "workout_log", 903, new={})]
+    rows = changes.change_rows(changes.valid_records(changes.prepared_records(
+        batches(spark, _split(recs, 3, random.Random(5))))))
+    tables = []
+    for given in (rows, state.typed_attributes(rows)):
+        live = state.current_state(given)
+        tables.append([sorted(map(repr, frame.collect())) for frame in (
+            state.current_workouts(live), state.current_users(live), state.user_profile_history(given))])
+    assert tables[0] == tables[1] and all(tables[0])
+
+
+def test_only_columns_in_use_are_shuffled(spark):
+    rows = changes.change_rows(changes.valid_records(changes.prepared_records(batches(spark, []))))
+    durations = state.current_workouts(state.current_state(state.typed_attributes(rows))).select("duration")
+    replay, once = ranked_columns(durations)
+    assert not replay & {"attrs", "sequence_number"}
+    assert once >= {"new_image_attrs", "old_image_attrs"} and not once & {"new_image", "old_image", "event_source"}
+
+
 def test_workout_change_summary_matches_plain_count(spark):
     recs, live = _random_history(11)
     for i, r in enumerate(recs):
