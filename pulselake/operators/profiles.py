gym_peak_load: work out profile versions once

Symptom: To find the profile valid at each workout, the query worked out all profile versions three times.
Evidence: The plan held three branches that each read the whole checkpoint of change rows, shuffled profiles by user and ranked them again.
Fix: Profile versions, and the places in time that they begin and end at, are written as checkpoints and read from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1077 -> 990 s, shuffle 5.49 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 839 -> 503 MB; at 6 GB of input CPU 4903 -> 4148 s, shuffle 34.03 -> 24.01 GB, spill 8.12 -> 0.00 GB, read 3.09 -> 3.09 GB, longest task 34 -> 41 s, peak JVM execution memory of a task 1510 -> 872 MB; with hot keys, at 1 GB of input CPU 1101 -> 1076 s, shuffle 5.49 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 839 -> 503 MB.

@@ -35,16 +35,17 @@ def profile_periods(versions: DataFrame) -> DataFrame:
     ``since`` is in microseconds; version is null from where none is valid. The
     ends of versions cut a user's time into places. Each version is entered in
     the few blocks of places that it covers, and each place looks up its blocks,
-    so no two versions are compared.
+    so no two versions are compared. Versions and places are each used several
+    times, so they are written as checkpoints rather than worked out again.
     """
     spans = versions.where("valid_from IS NOT NULL").select(
         "user_id", F.struct("version", "home_gym").alias("own"),
-        F.unix_micros("valid_from").alias("start"), F.unix_micros("valid_to").alias("end"))
+        F.unix_micros("valid_from").alias("start"), F.unix_micros("valid_to").alias("end")).checkpoint()
     cuts = (spans.select("user_id", F.explode(F.array("start", "end")).alias("at"))
             .where("at IS NOT NULL").distinct())
     mine = Window.partitionBy("user_id")
     cuts = cuts.select("user_id", "at", F.count(F.lit(1)).over(mine).alias("places"),
-                       (F.row_number().over(mine.orderBy("at")) - 1).cast("long").alias("place"))
+                       (F.row_number().over(mine.orderBy("at")) - 1).cast("long").alias("place")).checkpoint()
     begins = cuts.select("user_id", F.col("at").alias("start"), F.col("place").alias("since"), "places")
     ends = cuts.select("user_id", F.col("at").alias("end"), F.col("place").alias("end_place"))
     covered = (spans.join(begins, ["user_id", "start"]).join(ends, ["user_id", "end"], "left")

@@ -63,6 +63,21 @@ def test_workouts_meet_the_profile_valid_then(feed, workouts):
     assert len({gym for _, gym, *_ in want}) == 3
 
 
+def test_profile_versions_are_worked_out_once(spark):
+    checkpoint_root(spark)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [("u", 1, "North", T0, None), ("u", 2, None, T0 + dt.timedelta(days=1), T0), (None, 1, "South", T0, None)]
+    versions = spark.createDataFrame(rows, "user_id string, version int, home_gym string, valid_from timestamp, valid_to timestamp")
+    assert len(profiles.profile_periods(versions.mapInArrow(counted, versions.schema)).collect()) == 3
+    assert seen.value == len(rows)
+
+
 def test_busiest_moment_of_gyms(spark):
     made = random.Random(3)
     rows = [(T0 + dt.timedelta(days=made.randrange(3), minutes=made.randrange(0, 1440, 5), microseconds=made.choice([0, 0, 1])),
