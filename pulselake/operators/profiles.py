gym_peak_load: carry one row per hour instead of every start and end

Symptom: To add up workouts under way over a day, the query shuffled every start and end of a workout three times and kept them as a checkpoint.
Evidence: Running totals were asked for single moments (1,227,447 rows over 0.05 GB), though only the busiest moment of a day is returned.
Fix: Moments are added up within their hour first. Only the hour's balance and its busiest moment are written and carried on to later hours, at most 25 rows per gym and day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1077 -> 990 s, shuffle 5.49 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 839 -> 503 MB; at 6 GB of input CPU 4903 -> 4148 s, shuffle 34.03 -> 24.01 GB, spill 8.12 -> 0.00 GB, read 3.09 -> 3.09 GB, longest task 34 -> 41 s, peak JVM execution memory of a task 1510 -> 872 MB; with hot keys, at 1 GB of input CPU 1101 -> 1076 s, shuffle 5.49 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 839 -> 503 MB.

@@ -99,7 +99,8 @@ def gym_peak_load(workouts: DataFrame) -> DataFrame:
     A workout is logged when it ends and is under way from ``duration`` minutes
     before that, its end excluded. ``workouts`` come from :func:`with_valid_profile`;
     durations that aren't from 1 to 1440 minutes are taken for typing errors. A
-    gym's starts and ends are added up hour by hour, so a busy day spans many tasks.
+    gym's starts and ends are added up within each hour, so a busy day spans many
+    tasks; of an hour only its balance and its busiest moment are carried on.
     """
     end = utc_micros("timestamp")
     spans = workouts.where("duration BETWEEN 1 AND 1440").select(
@@ -110,11 +111,17 @@ def gym_peak_load(workouts: DataFrame) -> DataFrame:
     moments = F.array(
         F.struct((F.greatest("start", midnight) - midnight).alias("at"), F.lit(1).alias("change")),
         F.struct((F.least("end", midnight + DAY_MICROS) - midnight).alias("at"), F.lit(-1).alias("change")))
+    hour = ["home_gym", "day", "hour"]
     changes = (days.select("home_gym", "day", F.inline(moments))
-               .groupBy("home_gym", "day", "at").agg(F.sum("change").alias("change")).checkpoint())
-    found = running_totals(changes, ["home_gym", "day"], "at", F.floor(F.col("at") / 3_600_000_000),
-                           {"under_way": Total(F.col("change"))})
-    peak = F.max(F.struct("under_way", (-F.col("at")).alias("before")))
+               .groupBy("home_gym", "day", "at").agg(F.sum("change").alias("change"))
+               .withColumn("hour", F.floor(F.col("at") / 3_600_000_000)))
+    so_far = F.sum("change").over(Window.partitionBy(*hour).orderBy("at"))
+    hours = changes.withColumn("under_way", so_far).groupBy(*hour).agg(
+        F.sum("change").alias("change"),
+        F.max(F.struct("under_way", (-F.col("at")).alias("before"))).alias("peak")).checkpoint()
+    found = running_totals(hours, ["home_gym", "day"], "hour", F.lit(0),
+                           {"earlier": Total(F.col("change"))}, before=True)
+    peak = F.max(F.struct((F.col("peak.under_way") + F.col("earlier")).alias("under_way"), "peak.before"))
     return found.groupBy("home_gym", "day").agg(peak.alias("peak")).select(
         "home_gym", F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
         F.col("peak.under_way").alias("peak"),

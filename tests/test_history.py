@@ -98,6 +98,16 @@ def test_busiest_moment_of_gyms(spark):
     assert got == want and len(want) > 6
 
 
+def test_one_row_per_hour_is_carried_on(spark, monkeypatch):
+    """However many workouts begin and end in it."""
+    carried, totals = [], profiles.running_totals
+    monkeypatch.setattr(profiles, "running_totals", lambda rows, *how, **more: carried.append(rows.count()) or totals(rows, *how, **more))
+    rows = [(T0 + dt.timedelta(hours=10, minutes=5, seconds=k), 5, "North") for k in range(50)]
+    table = spark.createDataFrame(rows, "timestamp timestamp_ntz, duration int, home_gym string")
+    assert [tuple(r) for r in profiles.gym_peak_load(table).collect()] == [("North", T0.date(), 50, T0 + dt.timedelta(hours=10, seconds=49))]
+    assert carried == [1]
+
+
 def test_unusual_heart_rates_use_earlier_readings_only(workouts):
     want, rows = {}, workouts.collect()
     for w in rows:
