@@ -71,6 +71,14 @@ def test_records_of_a_micro_batch_are_deduplicated_once(spark, scratch):
     assert sum(added) == 6
 
 
+def test_a_micro_batch_takes_no_storage_memory(spark, scratch, monkeypatch):
+    levels, rejects = [], changes.change_rejects
+    monkeypatch.setattr(changes, "change_rejects", lambda records: levels.append(records.storageLevel) or rejects(records))
+    _land(spark, f"{scratch}/raw", FIRST)
+    feed_stream.run_change_stream(spark, f"{scratch}/raw", f"{scratch}/out")
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
+
+
 def test_records_without_id_in_the_stream(spark, scratch):
     """Each gets its advice and alerts once, also if a later batch sends it again."""
     base, root = f"{scratch}/raw", f"{scratch}/out"
